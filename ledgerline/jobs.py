@@ -441,3 +441,523 @@ def top_products_per_category(spark: SparkSession, root: str, k: int = 10) -> Da
                              [F.col("total_revenue").desc(), F.col("product_id").asc()], k)
     return ranked.select("category_name", F.col("rank").cast("int"), "product_id",
                          "total_revenue", "total_units")
+
+
+# ==========================================================================
+# Quality checks, freshness, health and refresh
+# ==========================================================================
+
+def bronze_line_checks(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """The declared checks on bronze order lines, one report row per check."""
+    from .plans import quality
+    w = _w(spark, root, as_of)
+    parents = {"customers": w.sources.customer,
+               "products": bronze.valid_products(w.sources.product)}
+    return quality.run_checks(w.bronze_lines, quality.BRONZE_LINE_CHECKS, parents, w.as_of)
+
+
+def source_quality_checks(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """The thirty declared checks on the raw source rows."""
+    from .plans import quality
+    w = _w(spark, root, as_of)
+    return quality.source_quality_checks(w.sources.by_name(), w.as_of)
+
+
+def quality_check_suite(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """All 91 declared checks over sources and the built models."""
+    from .plans import quality
+    from .plans.refresh import LAYER_TABLES, check_parents
+    w = _w(spark, root, as_of)
+    models = {name: getattr(w, name) for _, name in LAYER_TABLES
+              if name not in ("bronze_sales_orders", "silver_sales_orders")}
+    models["bronze_sales_orders"] = w.bronze_lines
+    models["silver_sales_orders"] = w.silver_lines
+    return quality.quality_check_suite(w.sources.by_name(), models, check_parents(w, models),
+                                       w.as_of)
+
+
+def source_freshness(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Age of each source's newest load time, graded pass, warn or error."""
+    from .plans import quality
+    w = _w(spark, root, as_of)
+    return quality.source_freshness(w.sources.by_name(), w.as_of)
+
+
+def warehouse_health(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF,
+                     raise_on_failure: bool = True) -> DataFrame:
+    """Post-build health report; gathers all four checks, then raises once if any
+    failed (unless ``raise_on_failure`` is False)."""
+    from .plans import quality
+    w = _w(spark, root, as_of)
+    report = quality.warehouse_health({
+        "bronze_products": w.bronze_products, "silver_products": w.silver_products,
+        "gold_product_performance": w.gold_product_performance})
+    if raise_on_failure:
+        quality.raise_on_failed_health(report)
+    return report
+
+
+def warehouse_refresh(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF,
+                      target: str | None = None) -> DataFrame:
+    """Daily entry point: freshness gate, build and write the nine tables, run
+    the checks and health checks, and report the written row counts.
+
+    ``target`` defaults to a folder under the session's shared checkpoint folder.
+    """
+    from .plans.refresh import default_target
+    from .plans.refresh import warehouse_refresh as refresh
+    return refresh(_w(spark, root, as_of), target or default_target(spark))
+
+
+def ingest_sources(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Read the seven extracts with declared schemas, write typed tables (flags as
+    0/1) and report load counts per table."""
+    from .plans.refresh import default_target, ingest_sources as ingest
+    w = _w(spark, root)
+    return ingest(spark, w.sources.by_name(), target or default_target(spark, "sources"))
+
+
+def layer_row_counts(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Raw row counts of the seven sources and counts of the nine built tables."""
+    from .operators.checks import union_all
+    from .plans.refresh import LAYER_TABLES, row_counts
+    w = _w(spark, root, as_of)
+    src = [df.agg(F.count(F.lit(1)).cast("long").alias("row_count"))
+           .select(F.lit("source").alias("layer"), F.lit(name).alias("table_name"), "row_count")
+           for name, df in w.sources.by_name().items()]
+    models = {"bronze_sales_orders": w.bronze_lines, "silver_sales_orders": w.silver_lines}
+    for _, name in LAYER_TABLES:
+        if name not in models:
+            models[name] = getattr(w, name)
+    return union_all(src).unionByName(row_counts(models))
+
+
+def order_date_range_check(spark: SparkSession, root: str, start_date: dt.date | str = "2019-07-01",
+                           end_date: dt.date | str = "2023-07-01") -> DataFrame:
+    """Current-header order dates outside [start, end midnight], grouped by value."""
+    from .functions.scalar import lit_date
+    from .operators.checks import date_range_violations
+    s = dt.date.fromisoformat(str(start_date))
+    e = dt.date.fromisoformat(str(end_date))
+    headers = bronze.current_headers(_w(spark, root).sources.header, ("OrderDate", "ModifiedDate"))
+    return date_range_violations(headers, "OrderDate", s, e).select(
+        F.col("OrderDate").alias("date_value"), F.col("n").cast("long").alias("invalid_count"),
+        F.lit("Date outside valid range").alias("error_message"),
+        lit_date(s).alias("expected_start_date"), lit_date(e).alias("expected_end_date"))
+
+
+def mart_recency_check(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF,
+                       max_age_days: int = 30) -> DataFrame:
+    """Fail when the newest completed order date is older than ``max_age_days``."""
+    w = _w(spark, root, as_of)
+    newest = w.completed_lines.agg(F.max(F.to_date("order_date")).alias("newest_order_date"))
+    age = F.datediff(F.to_date(lit_ts(w.as_of)), F.col("newest_order_date"))
+    return newest.select(
+        "newest_order_date", age.alias("age_days"), F.lit(max_age_days).alias("max_age_days"),
+        F.when(F.col("newest_order_date").isNull() | (age > max_age_days), "fail")
+        .otherwise("pass").alias("status"))
+
+
+def bronze_silver_line_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Line keys present in only one of bronze and silver lines."""
+    from .operators.tables import check_equality
+    from .plans.silver import passes_amount_rules
+    w = _w(spark, root)
+    keys = ["sales_order_id", "order_detail_id"]
+    return check_equality(w.bronze_lines, passes_amount_rules(w.bronze_lines), keys,
+                          a_label="only_in_bronze", b_label="only_in_silver")
+
+
+def duplicate_row_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per source: rows, exact repeats, keys held by several distinct rows and
+    extra versions."""
+    from .operators.checks import union_all
+    parts = []
+    for name, df in _w(spark, root).sources.by_name().items():
+        key = df.columns[0]
+        distinct = df.distinct()
+        per_key = distinct.where(F.col(key).isNotNull()).groupBy(key).agg(
+            F.count(F.lit(1)).alias("versions"))
+        keys = per_key.agg(
+            F.count(F.when(F.col("versions") > 1, F.lit(1))).alias("multi_version_keys"),
+            (F.coalesce(F.sum("versions"), F.lit(0)) - F.count(F.lit(1))).alias("extra_versions"))
+        totals = df.agg(F.count(F.lit(1)).alias("rows"),
+                        F.count_distinct(F.struct(*[F.col(c) for c in df.columns]))
+                        .alias("distinct_rows"))
+        parts.append(totals.withColumn("_k", F.lit(1)).join(keys.withColumn("_k", F.lit(1)), "_k")
+                     .select(F.lit(name).alias("source_table"), F.col("rows").cast("long"),
+                             (F.col("rows") - F.col("distinct_rows")).cast("long")
+                             .alias("exact_duplicate_rows"),
+                             F.col("multi_version_keys").cast("long"),
+                             F.col("extra_versions").cast("long")))
+    return union_all(parts)
+
+
+def header_line_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Current orders whose SubTotal differs from their distinct lines' sum by
+    more than 0.01, or that have a line with a NULL LineTotal."""
+    w = _w(spark, root)
+    headers = bronze.current_headers(w.sources.header, ("SubTotal", "ModifiedDate"))
+    lines = w.details.groupBy("SalesOrderID").agg(
+        F.sum("LineTotal").alias("_sum"), F.count(F.lit(1)).alias("line_count"),
+        F.count(F.when(F.col("LineTotal").isNull(), F.lit(1))).alias("_nulls"))
+    joined = headers.join(lines, "SalesOrderID", "left").withColumns({
+        "lines_total": F.coalesce("_sum", F.lit(0).cast("decimal(38,6)")),
+        "line_count": F.coalesce("line_count", F.lit(0)).cast("long"),
+    })
+    diff = F.col("SubTotal") - F.col("lines_total")
+    return joined.where((F.abs(diff) > F.lit(0.01)) | (F.coalesce("_nulls", F.lit(0)) > 0)).select(
+        "SalesOrderID", "SubTotal", "lines_total", "line_count",
+        diff.cast("decimal(38,6)").alias("difference"))
+
+
+def quarantine_invalid_lines(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Distinct detail rows that silver would drop, with the first rule they break.
+
+    With ``target`` the quarantined rows are also written to their own table."""
+    w = _w(spark, root)
+    ids = w.headers.select("SalesOrderID").withColumn("_has_header", F.lit(True))
+    d = w.sources.detail.select("SalesOrderID", "SalesOrderDetailID", "ProductID", "OrderQty",
+                                "UnitPrice", "LineTotal", "CarrierTrackingNumber",
+                                "SpecialOfferID", "UnitPriceDiscount", "ModifiedDate") \
+        .repartition("SalesOrderID").dropDuplicates()
+    joined = d.join(ids, "SalesOrderID", "left")
+    c = F.col
+    reason = first_match([
+        (c("_has_header").isNull(), "no_header"),
+        (c("SalesOrderID") <= 0, "bad_order_id"),
+        (c("OrderQty").isNull() | (c("OrderQty") <= 0), "bad_quantity"),
+        (c("UnitPrice").isNull() | (c("UnitPrice") < 0), "bad_price"),
+        (c("LineTotal").isNull() | (c("LineTotal") < 0), "bad_line_total"),
+    ])
+    out = joined.withColumn("reason", reason).where(c("reason").isNotNull()).select(
+        "SalesOrderID", "SalesOrderDetailID", "ProductID", "OrderQty", "UnitPrice", "LineTotal",
+        "reason")
+    if target:
+        out.write.mode("overwrite").parquet(target)
+        return spark.read.parquet(target)
+    return out
+
+
+def late_arrival_report(spark: SparkSession, root: str, lateness_days: int = 14) -> DataFrame:
+    """Per load date, header versions that arrived more than ``lateness_days``
+    after their order date."""
+    from .plans.analytics import late_header_rows
+    return late_header_rows(_w(spark, root).sources.header.distinct(), lateness_days)
+
+
+# ==========================================================================
+# Lookups and reports
+# ==========================================================================
+
+def union_product_groupings(spark: SparkSession, root: str) -> DataFrame:
+    """Subcategory and category tables stacked by column name with their origin."""
+    from .operators.tables import union_relations
+    w = _w(spark, root)
+    return union_relations({"product_subcategory": w.sources.subcategory,
+                            "product_category": w.sources.category},
+                           columns=["ProductSubcategoryID", "ProductCategoryID", "Name",
+                                    "ModifiedDate"])
+
+
+def named_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose person has a first name, with a two-part display name."""
+    from .functions.scalar import two_part_name
+    w = _w(spark, root)
+    p = w.sources.person.where(F.col("FirstName").isNotNull()).select(
+        F.col("BusinessEntityID").alias("PersonID"), "FirstName", "MiddleName", "LastName",
+        "EmailPromotion")
+    return w.sources.customer.join(p, "PersonID", "inner").select(
+        F.col("CustomerID").alias("customer_id"), F.col("AccountNumber").alias("account_number"),
+        F.col("FirstName").alias("first_name"), F.col("MiddleName").alias("middle_name"),
+        F.col("LastName").alias("last_name"), two_part_name("FirstName", "LastName")
+        .alias("full_name"), F.col("EmailPromotion").alias("email_promotion"),
+        F.col("ModifiedDate").alias("modified_date"))
+
+
+def price_tier(spark: SparkSession, root: str) -> DataFrame:
+    """Priced products classed Premium, Standard or Budget by list price."""
+    w = _w(spark, root)
+    priced = w.sources.product.where(F.col("ListPrice") > 0)
+    joined = bronze.join_product_hierarchy(priced, w.sources.subcategory, w.sources.category)
+    return joined.select(
+        F.col("ProductID").alias("product_id"), F.col("Name").alias("product_name"),
+        F.col("CategoryName").alias("category_name"),
+        F.col("SubcategoryName").alias("subcategory_name"),
+        F.col("ListPrice").alias("list_price"), F.col("StandardCost").alias("standard_cost"),
+        (F.col("ListPrice") - F.col("StandardCost")).alias("profit_margin"),
+        rules.list_price_tier("ListPrice").alias("price_tier"))
+
+
+def report_vip_customers(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """VIP customers, highest lifetime value first (a caller's limit gives top k)."""
+    return _w(spark, root, as_of).customer_profile.where(F.col("customer_segment") == "VIP") \
+        .select("customer_id", "lifetime_value", "total_orders", "days_since_last_order") \
+        .orderBy(F.col("lifetime_value").desc(), F.col("customer_id").asc())
+
+
+def report_at_risk_customers(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF,
+                             floor: float = 10000) -> DataFrame:
+    """At Risk customers whose lifetime value exceeds ``floor``."""
+    return _w(spark, root, as_of).customer_profile.where(
+        (F.col("customer_segment") == "At Risk") & (F.col("lifetime_value") > F.lit(floor))) \
+        .select("customer_id", "lifetime_value", "total_orders", "days_since_last_order")
+
+
+def report_top_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products scoring at least 70, highest revenue first."""
+    w = _w(spark, root)
+    scored = products.profit_measures(_product_history(w))
+    return scored.where(F.col("sales_performance_score") >= 70).select(
+        "product_id", "product_name", "total_revenue", "total_units_sold", "unique_customers",
+        "sales_performance_score").orderBy(F.col("total_revenue").desc(), F.col("product_id"))
+
+
+def report_clearance_products(spark: SparkSession, root: str,
+                              as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Products whose strategic recommendation is Discontinue or Clearance."""
+    return _w(spark, root, as_of).product_profile.where(
+        F.col("strategic_recommendation") == "Discontinue or Clearance").select(
+        "product_id", "sales_performance_score", "profitability_rating", "total_revenue")
+
+
+def report_restock_products(spark: SparkSession, root: str,
+                            as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Fast-moving products with under seven days of safety stock."""
+    return _w(spark, root, as_of).product_profile.where(
+        (F.col("inventory_movement_category") == "Fast Moving")
+        & (F.col("estimated_days_of_inventory") < 7)).select(
+        "product_id", "units_per_day", "safety_stock_level", "estimated_days_of_inventory")
+
+
+def report_sales_for_year(spark: SparkSession, root: str, year: int = 2022) -> DataFrame:
+    """One calendar year's daily completed sales, windows computed over all years."""
+    return daily_completed_revenue(spark, root).where(F.year("order_date") == year).select(
+        "order_date", "total_orders", "total_revenue", "ytd_revenue").orderBy("order_date")
+
+
+def report_monthly_revenue(spark: SparkSession, root: str, year: int = 2022) -> DataFrame:
+    """One calendar year's completed revenue and orders per month."""
+    from .functions.scalar import month_name
+    lines = _w(spark, root).completed_lines.where(F.year("order_date") == year)
+    monthly = lines.groupBy(F.month("order_date").alias("order_month")).agg(
+        F.sum("line_total").alias("total_revenue"),
+        F.count_distinct("sales_order_id").alias("total_orders"))
+    return monthly.select(
+        "order_month",
+        month_name(F.make_date(F.lit(year), F.col("order_month"), F.lit(1)))
+        .alias("order_month_name"), "total_revenue", "total_orders")
+
+
+# ==========================================================================
+# Analytics
+# ==========================================================================
+
+def territory_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Completed revenue, orders and customers per territory and date with a
+    running total per territory."""
+    from .plans import analytics
+    return analytics.territory_daily_sales(_w(spark, root).completed_lines)
+
+
+def category_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Completed revenue and units per category, subcategory and month, with
+    year-over-year growth."""
+    from .plans import analytics
+    w = _w(spark, root)
+    return analytics.category_monthly_revenue(w.completed_lines, w.bronze_products)
+
+
+def salesperson_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Per sales person and fiscal year: orders, revenue, customers, on-time share
+    and revenue rank."""
+    from .plans import analytics
+    w = _w(spark, root)
+    return analytics.salesperson_performance(w.completed_lines, w.sources.person)
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly first-order cohorts and how many order again in each later month."""
+    from .plans import analytics
+    return analytics.customer_cohort_retention(_w(spark, root).silver_lines)
+
+
+def shipping_performance_by_method(spark: SparkSession, root: str) -> DataFrame:
+    """Per ship method and month: shipped, on-time and late orders and mean days."""
+    from .plans import analytics
+    w = _w(spark, root)
+    headers = bronze.current_headers(w.sources.header, ("OrderDate", "DueDate", "ShipDate",
+                                                        "ShipMethodID", "ModifiedDate"))
+    return analytics.shipping_performance_by_method(headers)
+
+
+def order_level_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One row per order with kept lines: an order-grain fact table."""
+    from .plans import analytics
+    return analytics.order_level_summary(_w(spark, root).silver_lines)
+
+
+def special_offer_effectiveness(spark: SparkSession, root: str) -> DataFrame:
+    """Per special offer: lines, orders, units, revenue, discount and revenue share."""
+    from .plans import analytics
+    from .plans.silver import passes_amount_rules
+    return analytics.special_offer_effectiveness(passes_amount_rules(_w(spark, root).bronze_lines))
+
+
+def new_vs_returning_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per date, first-time versus returning customers and their revenue."""
+    from .plans import analytics
+    return analytics.new_vs_returning_daily(_w(spark, root).silver_lines)
+
+
+def customer_segment_migration(spark: SparkSession, root: str,
+                               from_date: AsOf = "2022-07-01",
+                               to_date: AsOf = "2023-07-15") -> DataFrame:
+    """Transition counts between the ten segments from one as-of date to another,
+    each computed only from lines ordered before that date."""
+    from .plans import analytics
+    w = _w(spark, root)
+    a, b = to_datetime(from_date), to_datetime(to_date)
+    lines = w.silver_lines
+    pa = customers.customer_profile(w.sources.customer, lines.where(F.col("order_date") < lit_ts(a)), a)
+    pb = customers.customer_profile(w.sources.customer, lines.where(F.col("order_date") < lit_ts(b)), b)
+    return analytics.segment_migration(pa, pb)
+
+
+def repeat_purchase_interval(spark: SparkSession, root: str) -> DataFrame:
+    """Per repeat customer: median, mean and longest gap between order dates."""
+    from .plans import analytics
+    return analytics.repeat_purchase_gaps(_w(spark, root).silver_lines)
+
+
+def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Histogram of lines per order by channel with mean order value and share."""
+    from .plans import analytics
+    return analytics.basket_size_distribution(_w(spark, root).silver_lines)
+
+
+def customer_order_sessions(spark: SparkSession, root: str, gap_days: int = 30) -> DataFrame:
+    """Buying spells per customer: orders separated by more than ``gap_days``
+    start a new spell (session windows computed over range partitions)."""
+    from .operators.sequences import session_numbers
+    w = _w(spark, root)
+    h = bronze.current_headers(w.sources.header, ("CustomerID", "OrderDate", "TotalDue",
+                                                  "ModifiedDate"))
+    h = h.where(F.col("CustomerID").isNotNull() & F.col("OrderDate").isNotNull())
+    spells = session_numbers(h, "CustomerID", "OrderDate", gap_days * 86400, "spell_number",
+                             tie_cols=("SalesOrderID",))
+    return spells.groupBy(F.col("CustomerID").alias("customer_id"), "spell_number").agg(
+        F.min("OrderDate").alias("spell_start"), F.max("OrderDate").alias("spell_end"),
+        F.count(F.lit(1)).alias("orders"), F.sum("TotalDue").alias("total_due"))
+
+
+def order_status_history(spark: SparkSession, root: str) -> DataFrame:
+    """Type-2 history of order versions with validity intervals."""
+    from .plans import analytics
+    return analytics.order_status_history(_w(spark, root).sources.header)
+
+
+def product_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Changes in each product's daily highest unit price per channel."""
+    from .plans import analytics
+    return analytics.product_price_changes(_w(spark, root).silver_lines)
+
+
+def daily_revenue_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Dates whose completed revenue is more than three trailing standard
+    deviations from the trailing 28-row mean."""
+    from .plans import analytics
+    return analytics.daily_revenue_anomalies(
+        daily.daily_revenue_series(_w(spark, root).completed_lines))
+
+
+def order_value_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Completed orders outside 1.5 interquartile ranges of their channel."""
+    from .operators.ranking import exact_group_quantiles
+    w = _w(spark, root)
+    h = bronze.current_headers(w.sources.header, ("Status", "ShipDate", "OnlineOrderFlag",
+                                                  "TotalDue", "ModifiedDate"))
+    h = h.where(rules.completed_condition("Status", "ShipDate")).withColumn(
+        "order_channel", rules.order_channel("OnlineOrderFlag"))
+    q = exact_group_quantiles(h, ["order_channel"], "TotalDue", "SalesOrderID",
+                              {"q1": 0.25, "q3": 0.75})
+    j = h.join(q, "order_channel")
+    iqr = F.col("q3") - F.col("q1")
+    v = F.col("TotalDue").cast("double")
+    direction = first_match([(v < F.col("q1") - 1.5 * iqr, "low"),
+                             (v > F.col("q3") + 1.5 * iqr, "high")])
+    return j.withColumn("direction", direction).where(F.col("direction").isNotNull()).select(
+        F.col("SalesOrderID").alias("sales_order_id"), "order_channel",
+        F.col("TotalDue").alias("total_due"), "q1", "q3", "direction")
+
+
+def approx_daily_unique_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct customers and products per date (exact when small)."""
+    from .plans import sketches
+    return sketches.approx_daily_unique_customers(_w(spark, root).completed_lines)
+
+
+def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, p90 and p99 of completed order value per month and channel."""
+    from .plans import sketches
+    w = _w(spark, root)
+    h = bronze.current_headers(w.sources.header, ("Status", "ShipDate", "OrderDate",
+                                                  "OnlineOrderFlag", "TotalDue", "ModifiedDate"))
+    return sketches.approx_order_value_quantiles(h)
+
+
+def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products on at least 1% of order lines, with line counts and share."""
+    from .plans import sketches
+    return sketches.heavy_hitter_products(_w(spark, root).silver_lines)
+
+
+def product_pair_affinity(spark: SparkSession, root: str, min_orders: int = 20) -> DataFrame:
+    """Support, confidence and lift of product pairs bought together."""
+    from .plans import baskets
+    return baskets.product_pair_affinity(_w(spark, root).silver_lines, min_orders)
+
+
+def frequent_product_sets(spark: SparkSession, root: str, min_support: float = 0.005) -> DataFrame:
+    """Product sets of any size bought together in at least a share of orders."""
+    from .plans import baskets
+    return baskets.frequent_product_sets(_w(spark, root).silver_lines, min_support)
+
+
+def copurchase_product_groups(spark: SparkSession, root: str, min_orders: int = 20) -> DataFrame:
+    """Connected groups of products linked by frequent co-purchase."""
+    from .plans import baskets
+    return baskets.copurchase_product_groups(_w(spark, root).silver_lines, min_orders)
+
+
+# ==========================================================================
+# Models
+# ==========================================================================
+
+def churn_propensity_model(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF,
+                           horizon_days: int = 180) -> DataFrame:
+    """Held-out customers' probability of not ordering in the next horizon."""
+    from .plans import models
+    w = _w(spark, root, as_of)
+    return models.churn_propensity(w.silver_lines, w.sources.customer, w.as_of, horizon_days)
+
+
+def customer_ltv_model(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Predicted revenue over the next 365 days per customer."""
+    from .plans import models
+    w = _w(spark, root, as_of)
+    return models.customer_ltv(w.silver_lines, w.sources.customer, w.as_of)
+
+
+def customer_kmeans_segments(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF,
+                             k: int = 4) -> DataFrame:
+    """K-means clusters of customers on scaled recency, frequency and value."""
+    from .plans import models
+    return models.customer_kmeans(_w(spark, root, as_of).customer_profile, k)
+
+
+def daily_revenue_forecast(spark: SparkSession, root: str, horizon: int = 28) -> DataFrame:
+    """Completed revenue forecast for the next ``horizon`` days with intervals."""
+    from .plans import models
+    return models.daily_revenue_forecast(
+        daily.daily_revenue_series(_w(spark, root).completed_lines), horizon)

@@ -122,3 +122,35 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order_by: Sequence[Colu
     survivors = local.withColumn("_lrank", F.row_number().over(local_w)) \
         .where(F.col("_lrank") <= k).drop("_part", "_lrank")
     return survivors.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= k)
+
+
+def exact_group_quantiles(df: DataFrame, group_cols: Sequence[str], value: str, key: str,
+                          probs: dict[str, float], num_ranges: int | None = None) -> DataFrame:
+    """Exact quantiles per group by linear interpolation between closest ranks:
+    for sorted values x1..xn the quantile p sits at position 1 + p(n - 1).
+
+    Rows are numbered globally with range partitioning, so no group's values are
+    gathered into one task; only the two rows around each target position are
+    joined back.  Returns one row per group with one double column per entry of
+    ``probs`` (output name -> probability).
+    """
+    groups = list(group_cols)
+    src = df.where(F.col(value).isNotNull())
+    order = [F.col(g).asc_nulls_first() for g in groups] + [F.col(value).asc(), F.col(key).asc()]
+    numbered = global_row_number(src, order, "_pos", num_ranges=num_ranges)
+    bounds = numbered.groupBy(*groups).agg(F.min("_pos").alias("_first"),
+                                           F.count(F.lit(1)).alias("_n"))
+    targets = bounds.select(*groups, "_first", "_n", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("q"), F.lit(float(p)).alias("p")) for name, p in probs.items()
+    ])).alias("t")).select(*groups, "_first", "t.q",
+                           (F.lit(1.0) + F.col("t.p") * (F.col("_n") - 1)).alias("_h"))
+    targets = targets.withColumns({"_lo": F.floor("_h").cast("long"),
+                                   "_hi": F.ceil("_h").cast("long")})
+    wanted = targets.select(*groups, "q", "_h", (F.col("_first") + F.col("_lo") - 1).alias("_plo"),
+                            (F.col("_first") + F.col("_hi") - 1).alias("_phi"))
+    vals = numbered.select(F.col("_pos"), F.col(value).cast("double").alias("_v"))
+    lo = vals.select(F.col("_pos").alias("_plo"), F.col("_v").alias("_vlo"))
+    hi = vals.select(F.col("_pos").alias("_phi"), F.col("_v").alias("_vhi"))
+    picked = wanted.join(lo, "_plo").join(hi, "_phi")
+    q = F.col("_vlo") + (F.col("_h") - F.floor("_h")) * (F.col("_vhi") - F.col("_vlo"))
+    return picked.groupBy(*groups).pivot("q", list(probs)).agg(F.first(q))
