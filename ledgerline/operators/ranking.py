@@ -23,6 +23,21 @@ _PART = "_range_id"
 _LOCAL = "_local_rn"
 
 
+def materialized_ranges(df: DataFrame, order_by: Sequence[Column], num_ranges: int) -> DataFrame:
+    """Range-partition ``df`` on ``order_by``, tag each row with its range id and
+    checkpoint the result.
+
+    Range boundaries come from a sample of the input; a recomputed input may
+    yield different boundaries.  Checkpointing (to the session's checkpoint
+    folder) fixes one assignment that every later consumer reads, and cuts the
+    lineage so a lost executor re-reads it instead of re-sampling.
+    """
+    from ..session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.repartitionByRange(num_ranges, *order_by) \
+        .withColumn(_PART, F.spark_partition_id()).checkpoint(eager=True)
+
+
 def _num_ranges(df: DataFrame, num_ranges: int | None) -> int:
     if num_ranges:
         return num_ranges
@@ -44,8 +59,7 @@ def global_row_number(df: DataFrame, order_by: Sequence[Column], name: str = "ro
     totals = dict(totals or {})
     for out, src in totals.items():
         running_sums.setdefault(f"_tot_src_{out}", src)
-    ranged = df.repartitionByRange(_num_ranges(df, num_ranges), *order_by) \
-        .withColumn(_PART, F.spark_partition_id())
+    ranged = materialized_ranges(df, order_by, _num_ranges(df, num_ranges))
     local_w = Window.partitionBy(_PART).orderBy(*order_by)
     local = ranged.withColumn(_LOCAL, F.row_number().over(local_w))
     frame = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

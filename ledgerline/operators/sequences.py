@@ -17,9 +17,12 @@ _RID = "_seq_range"
 
 
 def _ranged(df: DataFrame, key: str, order_cols: list[str], num_ranges: int | None) -> DataFrame:
+    """Range-partitioned rows tagged with their range id, checkpointed once so
+    every consumer sees the same assignment."""
+    from .ranking import materialized_ranges
     n = num_ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return df.repartitionByRange(n, F.col(key), *[F.col(c) for c in order_cols]) \
-        .withColumn(_RID, F.spark_partition_id())
+    return materialized_ranges(df, [F.col(key), *[F.col(c) for c in order_cols]], n) \
+        .withColumnRenamed("_range_id", _RID)
 
 
 def previous_in_sequence(df: DataFrame, key: str, order_col: str, value_col: str, out: str,
