@@ -961,3 +961,48 @@ def daily_revenue_forecast(spark: SparkSession, root: str, horizon: int = 28) ->
     from .plans import models
     return models.daily_revenue_forecast(
         daily.daily_revenue_series(_w(spark, root).completed_lines), horizon)
+
+
+# ==========================================================================
+# Streaming and incremental loads
+# ==========================================================================
+
+def stream_bronze_order_lines(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF,
+                              folder: str | None = None) -> DataFrame:
+    """Stream header and detail rows into the bronze line table, revising lines
+    when newer header versions arrive; restartable from its checkpoint."""
+    from .streaming import jobs as streams
+    return streams.stream_bronze_order_lines(spark, root, to_datetime(as_of), folder)
+
+
+def stream_daily_completed_revenue(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF,
+                                   folder: str | None = None) -> DataFrame:
+    """Streaming daily completed revenue and orders, revised as versions arrive."""
+    from .streaming import jobs as streams
+    return streams.stream_daily_completed_revenue(spark, root, to_datetime(as_of), folder)
+
+
+def stream_current_order_headers(spark: SparkSession, root: str,
+                                 folder: str | None = None) -> DataFrame:
+    """Streaming conditional upsert of header versions into the current-order table."""
+    from .streaming import jobs as streams
+    return streams.stream_current_order_headers(spark, root, folder)
+
+
+def stream_late_row_monitor(spark: SparkSession, root: str, lateness_days: int = 14,
+                            folder: str | None = None) -> DataFrame:
+    """Streaming count of late-arriving header versions per load day."""
+    from .streaming import jobs as streams
+    return streams.stream_late_row_monitor(spark, root, lateness_days, folder)
+
+
+def incremental_bronze_lines(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF,
+                             days_per_batch: int = 183, folder: str | None = None) -> DataFrame:
+    """Merge header and line rows into a stored bronze line table in load-date
+    batches, resuming after the last finished batch."""
+    from .streaming.incremental import incremental_bronze_lines as run
+    from .streaming.jobs import work_folder
+    w = _w(spark, root, as_of)
+    folder = folder or work_folder(spark, "incremental_bronze_lines", root, w.as_of, days_per_batch)
+    return run(spark, w.sources.header, w.sources.detail, folder, w.as_of, days_per_batch) \
+        .select(*bronze.BRONZE_LINE_COLUMNS)

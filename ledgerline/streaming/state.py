@@ -1,0 +1,54 @@
+"""Versioned snapshot tables for streaming upserts without a table format.
+
+Each micro-batch writes full snapshots of the tables it maintains under
+``<folder>/<table>/v=<epoch>`` and then a commit marker ``_commits/<epoch>``.
+A batch always starts from the newest *committed* epoch below its own, so a
+batch replayed after a stop (Structured Streaming replays the same epoch id
+with the same input) rebuilds exactly the same snapshot: writes are
+idempotent and nothing is counted twice.  Readers take the newest committed
+epoch.  Old snapshots are kept; retention is left to the operator.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+class SnapshotStore:
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.folder).getFileSystem(
+            spark.sparkContext._jsc.hadoopConfiguration())
+
+    def committed_epochs(self) -> list[int]:
+        marker_dir = self._Path(f"{self.folder}/_commits")
+        if not self._fs.exists(marker_dir):
+            return []
+        return sorted(int(s.getPath().getName()) for s in self._fs.listStatus(marker_dir)
+                      if s.getPath().getName().isdigit())
+
+    def base_epoch(self, epoch: int) -> int | None:
+        """Newest committed epoch strictly below ``epoch``."""
+        below = [e for e in self.committed_epochs() if e < epoch]
+        return below[-1] if below else None
+
+    def latest_epoch(self) -> int | None:
+        epochs = self.committed_epochs()
+        return epochs[-1] if epochs else None
+
+    def read(self, table: str, epoch: int | None, schema: StructType) -> DataFrame:
+        if epoch is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}/v={epoch}")
+
+    def write(self, table: str, epoch: int, df: DataFrame) -> DataFrame:
+        path = f"{self.folder}/{table}/v={epoch}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def commit(self, epoch: int) -> None:
+        self._fs.create(self._Path(f"{self.folder}/_commits/{epoch}"), True).close()
