@@ -23,15 +23,15 @@ def approx_distinct_exact_small(df: DataFrame, group_cols: Sequence[str], value:
     """Per group, an HLL++ estimate of distinct non-NULL ``value``s, replaced by the
     exact count when the estimate is below ``exact_below``.
 
-    The exact pass only keeps rows of the small groups (a broadcast semi-join on
-    the group keys, which number far fewer than the rows), so its cost is bounded
+    The exact pass only keeps rows of the small groups (a semi-join on
+    the group keys, which Spark broadcasts when they are few), so its cost is bounded
     by ``exact_below`` values per small group.
     """
     groups = list(group_cols)
     est = df.groupBy(*groups).agg(F.approx_count_distinct(value, rsd).alias("_est"))
     small = est.where(F.col("_est") < exact_below).select(*groups)
     cond = [df[g].eqNullSafe(small[g]) for g in groups]
-    exact = df.join(F.broadcast(small), cond, "left_semi").where(F.col(value).isNotNull()) \
+    exact = df.join(small, cond, "left_semi").where(F.col(value).isNotNull()) \
         .select(*groups, value).distinct().groupBy(*groups).agg(F.count(F.lit(1)).alias("_exact"))
     joined = est.join(exact, [est[g].eqNullSafe(exact[g]) for g in groups], "left") \
         .select(*[est[g] for g in groups], "_est", "_exact")
