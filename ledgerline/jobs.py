@@ -453,7 +453,8 @@ def bronze_line_checks(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_
     w = _w(spark, root, as_of)
     parents = {"customers": w.sources.customer,
                "products": bronze.valid_products(w.sources.product)}
-    return quality.run_checks(w.bronze_lines, quality.BRONZE_LINE_CHECKS, parents, w.as_of)
+    return quality.run_checks(w.bronze_lines, quality.BRONZE_LINE_CHECKS, parents, w.as_of,
+                              materialize=True)
 
 
 def source_quality_checks(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
@@ -473,7 +474,7 @@ def quality_check_suite(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS
     models["bronze_sales_orders"] = w.bronze_lines
     models["silver_sales_orders"] = w.silver_lines
     return quality.quality_check_suite(w.sources.by_name(), models, check_parents(w, models),
-                                       w.as_of)
+                                       w.as_of, materialize=True)
 
 
 def source_freshness(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.rules import CUSTOMER_SEGMENTS
+from ..functions.scalar import first_match as ck_first_match
 from ..functions.scalar import lit_ts
 from ..operators import checks as ck
 from ..sources.schemas import SOURCE_TABLES
@@ -106,36 +107,96 @@ MODEL_CHECKS: dict[str, list[CheckSpec]] = {
 }
 
 
+GROUPED_KINDS = ("unique", "unique_combination", "accepted_values", "positive", "percentage",
+                 "no_future_dates", "date_range")
+
+
+def _candidate(spec: CheckSpec, as_of: dt.datetime):
+    """(condition, grouping key, minimum rows per key) of one grouped check."""
+    if spec.kind == "unique_combination":
+        cols = [F.col(c) for c in spec.column]
+        key = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
+        return F.lit(True), key, 2
+    c = F.col(spec.column)
+    key = c.cast("string")
+    if spec.kind == "unique":
+        return c.isNotNull(), key, 2
+    if spec.kind == "accepted_values":
+        return c.isNotNull() & ~c.isin(list(spec.args["values"])), key, 1
+    if spec.kind == "positive":
+        return (c <= 0) | c.isNull(), key, 1
+    if spec.kind == "percentage":
+        lo, hi = spec.args.get("lo", 0), spec.args.get("hi", 100)
+        return (c < lo) | (c > hi) | c.isNull(), key, 1
+    if spec.kind == "no_future_dates":
+        midnight = lit_ts(dt.datetime(as_of.year, as_of.month, as_of.day))
+        return c.isNotNull() & (c > midnight), key, 1
+    if spec.kind == "date_range":
+        lo = F.lit(spec.args["start"]).cast("date").cast("timestamp_ntz")
+        hi = F.lit(spec.args["end"]).cast("date").cast("timestamp_ntz")
+        return c.isNotNull() & ((c < lo) | (c > hi)), key, 1
+    raise ValueError(f"unknown check kind {spec.kind!r}")
+
+
+def grouped_checks(df: DataFrame, specs: Sequence[CheckSpec], as_of: dt.datetime) -> DataFrame:
+    """All value-grouped checks of one table in a single aggregation pass.
+
+    Each row contributes one (check, value) entry per check it is a candidate
+    for; one aggregate counts rows per (check, value) (combined map-side, so a
+    hot value is reduced in parallel), and a second reduces that to failures
+    and failed rows per check."""
+    spark = df.sparkSession
+    parts = [_candidate(s, as_of) for s in specs]
+    entries = F.filter(F.array(*[
+        F.when(cond, F.struct(F.lit(i).alias("c"), key.alias("v")))
+        for i, (cond, key, _) in enumerate(parts)]), lambda x: x.isNotNull())
+    counted = df.select(F.explode(entries).alias("e")).groupBy("e.c", "e.v") \
+        .agg(F.count(F.lit(1)).alias("n"))
+    minimum = ck_first_match([(F.col("c") == i, need) for i, (_, _, need) in enumerate(parts)], 1)
+    per_check = counted.where(F.col("n") >= minimum).groupBy("c").agg(
+        F.count(F.lit(1)).alias("failures"), F.sum("n").alias("failed_rows"))
+    names = spark.createDataFrame([(i, s.kind, s.column_name) for i, s in enumerate(specs)],
+                                  "c int, check_name string, column_name string")
+    return names.join(per_check, "c", "left").select(
+        "check_name", "column_name",
+        F.coalesce("failures", F.lit(0)).cast("long").alias("failures"),
+        F.coalesce("failed_rows", F.lit(0)).cast("long").alias("failed_rows"))
+
+
+def checked_columns(specs: Sequence[CheckSpec]) -> list[str]:
+    cols: list[str] = []
+    for s in specs:
+        for c in (s.column if isinstance(s.column, tuple) else (s.column,)):
+            if c not in cols:
+                cols.append(c)
+    return cols
+
+
 def run_checks(df: DataFrame, specs: Sequence[CheckSpec], parents: Mapping[str, DataFrame],
-               as_of: dt.datetime) -> DataFrame:
+               as_of: dt.datetime, materialize: bool = False) -> DataFrame:
     """Run the checks of one table into report rows
-    ``(check_name, column_name, failures, failed_rows, status)``."""
+    ``(check_name, column_name, failures, failed_rows, status)``.
+
+    Not-null checks share one pass, value-grouped checks share another, and each
+    relationship is one anti-join.  With ``materialize`` the checked columns are
+    checkpointed first, so a computed table is built once for all checks."""
+    if materialize:
+        from ..session import ensure_checkpoint_dir
+        ensure_checkpoint_dir(df.sparkSession)
+        df = df.select(*checked_columns(specs)).checkpoint(eager=True)
     parts = []
     not_null = [s.column for s in specs if s.kind == "not_null"]
     if not_null:
         parts.append(ck.not_null_summary(df, not_null))
+    grouped = [s for s in specs if s.kind in GROUPED_KINDS]
+    if grouped:
+        parts.append(grouped_checks(df, grouped, as_of))
     for s in specs:
-        if s.kind == "not_null":
-            continue
-        if s.kind == "unique":
-            v = ck.unique_violations(df, s.column, skip_nulls=True)
-        elif s.kind == "unique_combination":
-            v = ck.unique_violations(df, s.column, skip_nulls=False)
-        elif s.kind == "accepted_values":
-            v = ck.accepted_values_violations(df, s.column, s.args["values"])
-        elif s.kind == "relationships":
+        if s.kind == "relationships":
             v = ck.relationship_violations(df, s.column, parents[s.args["to"]], s.args["field"])
-        elif s.kind == "positive":
-            v = ck.positive_violations(df, s.column)
-        elif s.kind == "percentage":
-            v = ck.percentage_violations(df, s.column, s.args.get("lo", 0), s.args.get("hi", 100))
-        elif s.kind == "no_future_dates":
-            v = ck.future_date_violations(df, s.column, as_of)
-        elif s.kind == "date_range":
-            v = ck.date_range_violations(df, s.column, s.args["start"], s.args["end"])
-        else:
+            parts.append(ck.summarize(v, s.kind, s.column_name))
+        elif s.kind not in GROUPED_KINDS and s.kind != "not_null":
             raise ValueError(f"unknown check kind {s.kind!r}")
-        parts.append(ck.summarize(v, s.kind, s.column_name))
     return ck.with_status(ck.union_all(parts))
 
 
@@ -147,14 +208,15 @@ def source_quality_checks(sources: Mapping[str, DataFrame], as_of: dt.datetime)
 
 
 def quality_check_suite(sources: Mapping[str, DataFrame], models: Mapping[str, DataFrame],
-                        parents: Mapping[str, DataFrame], as_of: dt.datetime) -> DataFrame:
+                        parents: Mapping[str, DataFrame], as_of: dt.datetime,
+                        materialize: bool = False) -> DataFrame:
     """All 91 declared checks over sources and built tables: one report row each
     with ``layer``, ``table_name``, check, column, counts and status."""
     parts = [run_checks(sources[t], SOURCE_CHECKS[t], {}, as_of)
              .withColumns({"layer": F.lit("source"), "table_name": F.lit(t)})
              for t in SOURCE_CHECKS]
     for t, specs in MODEL_CHECKS.items():
-        parts.append(run_checks(models[t], specs, parents, as_of)
+        parts.append(run_checks(models[t], specs, parents, as_of, materialize=materialize)
                      .withColumns({"layer": F.lit(t.split("_")[0]), "table_name": F.lit(t)}))
     return ck.union_all(parts).select("layer", "table_name", *ck.REPORT_COLUMNS)
 
