@@ -754,6 +754,24 @@ def report_monthly_revenue(spark: SparkSession, root: str, year: int = 2022) ->
 # Analytics
 # ==========================================================================
 
+def category_channel_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Completed revenue per category and month with one column per sales
+    channel (a pivot over the two known channel values, so no discovery pass)."""
+    from .operators.tables import pivot_values
+    w = _w(spark, root)
+    names = w.bronze_products.select("product_id", "category_name")
+    lines = w.completed_lines.where(F.col("order_date").isNotNull()) \
+        .join(names, "product_id", "left").select(
+            "category_name", F.trunc("order_date", "month").alias("month"),
+            F.col("order_channel"), "line_total")
+    pivoted = pivot_values(lines, ["category_name", "month"], "order_channel",
+                           ["Online", "Offline"], F.sum("line_total"))
+    zero = F.lit(0).cast("decimal(38,6)")
+    return pivoted.select("category_name", "month",
+                          F.coalesce("Online", zero).alias("online_revenue"),
+                          F.coalesce("Offline", zero).alias("offline_revenue"))
+
+
 def territory_daily_sales(spark: SparkSession, root: str) -> DataFrame:
     """Completed revenue, orders and customers per territory and date with a
     running total per territory."""

@@ -41,18 +41,27 @@ def default_target(spark: SparkSession, name: str = "warehouse") -> str:
 
 class RunLock:
     """One run at a time: an exclusive marker file created atomically through
-    the cluster file system and removed when the run ends."""
+    the cluster file system and removed when the run ends.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    A marker older than ``stale_after_hours`` is left over from a run whose
+    driver died; it is taken over so a restart can rebuild the tables."""
+
+    def __init__(self, spark: SparkSession, folder: str, stale_after_hours: float = 6.0):
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_RUNNING")
         self._fs = self._path.getFileSystem(conf)
+        self._stale_ms = int(stale_after_hours * 3600 * 1000)
         self._held = False
 
     def __enter__(self) -> RunLock:
         if not self._fs.createNewFile(self._path):
-            raise RuntimeError(f"another run holds {self._path.toString()}")
+            age = _now_ms() - self._fs.getFileStatus(self._path).getModificationTime()
+            if age < self._stale_ms:
+                raise RuntimeError(f"another run holds {self._path.toString()}")
+            self._fs.delete(self._path, False)
+            if not self._fs.createNewFile(self._path):
+                raise RuntimeError(f"another run holds {self._path.toString()}")
         self._held = True
         return self
 
@@ -62,6 +71,10 @@ class RunLock:
             self._held = False
 
 
+def _now_ms() -> int:
+    return int(dt.datetime.now(dt.timezone.utc).timestamp() * 1000)
+
+
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
                 sort_by: tuple[str, ...] = ()) -> DataFrame:
     """Replace the table at ``path`` and return it read back from storage."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import duckdb
 import pytest
 
@@ -14,18 +16,24 @@ from .frames import assert_same_rows
 STATEMENTS = duckdb_sql()
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
+def duck(folder):
     con = duckdb.connect()
     for name in SOURCE_TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf001}/{name}.parquet')")
-    yield con
-    con.close()
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    return con
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request):
+    from .conftest import data_root
+    return os.path.join(data_root(), request.param)
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_job_matches_statement(name, spark, sf001, duck):
-    expected = duck.execute(STATEMENTS[name]).fetchdf()
-    actual = getattr(jobs, name)(spark, sf001)
+def test_job_matches_statement(name, spark, folder):
+    con = duck(folder)
+    expected = con.execute(STATEMENTS[name]).fetchdf()
+    con.close()
+    actual = getattr(jobs, name)(spark, folder)
     assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
     assert_same_rows(actual.toPandas(), expected, label=name)
