@@ -77,9 +77,16 @@ def _now_ms() -> int:
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
                 sort_by: tuple[str, ...] = ()) -> DataFrame:
-    """Replace the table at ``path`` and return it read back from storage."""
-    if sort_by:
-        df = df.repartitionByRange(*[F.col(c) for c in sort_by]).sortWithinPartitions(*sort_by)
+    """Replace the table at ``path`` and return it read back from storage.
+
+    Rows are sorted inside each task by the folder columns, then ``sort_by``:
+    every task writes one file per folder value with rows in ``sort_by``
+    order, so Parquet row-group statistics prune well.  A global range sort
+    would add a sampling pass that recomputes the whole upstream plan, and a
+    shuffle by the folder column would send a whole year to one task.
+    """
+    if sort_by or partition_by:
+        df = df.sortWithinPartitions(*partition_by, *sort_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -89,9 +96,9 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
 
 def write_clustered(df: DataFrame, path: str, sort_by: tuple[str, ...],
                     partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Lay a table out for selective reads: range-partitioned and sorted on
-    ``sort_by`` (so Parquet row-group statistics prune well), optionally split
-    into folders by ``partition_by``."""
+    """Lay a table out for selective reads: split into folders by
+    ``partition_by`` and sorted by ``sort_by`` inside each file; pass a table
+    that is already range-partitioned on ``sort_by`` for globally ordered files."""
     return write_table(df, path, partition_by, sort_by)
 
 
