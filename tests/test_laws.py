@@ -148,3 +148,57 @@ def test_forecast_and_clusters(spark, sf0001):
     clusters = jobs.customer_kmeans_segments(spark, sf0001, k=4)
     assert clusters.count() == Warehouse(spark, sf0001).sources.customer.count()
     assert {r["cluster"] for r in clusters.select("cluster").distinct().collect()} <= {0, 1, 2, 3}
+
+
+def test_approximate_distinct_counts_within_bounds(spark, sf001):
+    approx = {r["order_date"]: r for r in jobs.approx_daily_unique_customers(spark, sf001).collect()}
+    exact = Warehouse(spark, sf001).completed_lines.groupBy(F.to_date("order_date").alias("d")).agg(
+        F.count_distinct("customer_id").alias("c"), F.count_distinct("product_id").alias("p"),
+        F.count("*").alias("n")).collect()
+    assert len(approx) == len(exact)
+    for r in exact:
+        a = approx[r["d"]]
+        assert a["total_lines"] == r["n"]
+        for got, want in ((a["approx_unique_customers"], r["c"]), (a["approx_unique_products"], r["p"])):
+            assert got == want if want <= 100 else abs(got - want) <= 0.1 * want
+
+
+def test_heavy_hitters_cover_every_product_above_one_percent(spark, sf001):
+    lines = Warehouse(spark, sf001).silver_lines
+    m = lines.count()
+    counts = {r["product_id"]: r["count"] for r in lines.groupBy("product_id").count().collect()}
+    got = {r["product_id"]: r["approx_lines"] for r in jobs.approx_top_products(spark, sf001).collect()}
+    assert {p for p, c in counts.items() if c >= 0.01 * m} <= set(got)
+    assert all(counts[p] >= 0.009 * m and abs(n - counts[p]) <= 0.001 * m for p, n in got.items())
+
+
+def test_order_value_quantiles_within_rank_error(spark, sf001):
+    from ledgerline.functions import rules
+    h = bronze.current_headers(Warehouse(spark, sf001).sources.header).where(
+        rules.completed_condition("Status", "ShipDate") & F.col("OrderDate").isNotNull()).select(
+        F.trunc("OrderDate", "month").alias("month"),
+        rules.order_channel("OnlineOrderFlag").alias("order_channel"), "TotalDue").toPandas()
+    for r in jobs.approx_order_value_quantiles(spark, sf001).collect():
+        values = sorted(h[(h["month"] == r["month"]) & (h["order_channel"] == r["order_channel"])]["TotalDue"])
+        n = len(values)
+        assert n == r["orders"]
+        for q, got in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_copurchase_groups_are_components_of_the_pair_graph(spark, sf001):
+    pairs = [(r["product_a"], r["product_b"])
+             for r in jobs.product_pair_affinity(spark, sf001, 20).collect()]
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            x = parent[x]
+        return x
+    for a, b in pairs:
+        ra, rb = find(a), find(b)
+        parent[max(ra, rb)] = min(ra, rb)
+    got = {r["product_id"]: r["group_id"] for r in jobs.copurchase_product_groups(spark, sf001).collect()}
+    assert got == {n: find(n) for n in parent}
