@@ -42,12 +42,18 @@ def daily_measures(completed: DataFrame) -> DataFrame:
     perf = rules.shipping_performance("ship_date", "due_date")
     band = rules.line_value_band("line_total")
     lines = completed.withColumn("order_date", F.to_date("order_date"))
-    agg = lines.groupBy("order_date").agg(
+    # Distinct counts run in their own narrow aggregate: Spark expands each row
+    # once per distinct column, and keeping the many ordinary aggregates out of
+    # that expansion keeps the expanded rows small.  Both aggregates read the
+    # same exchanges of the source tables, which Spark reuses.
+    distinct = lines.groupBy("order_date").agg(
         F.count_distinct("sales_order_id").alias("total_orders"),
         F.count_distinct("order_detail_id").alias("total_line_items"),
         F.count_distinct("customer_id").alias("unique_customers"),
         F.count_distinct("product_id").alias("unique_products_sold"),
         F.count_distinct("territory_id").alias("territories_with_sales"),
+    ).withColumnRenamed("order_date", "_d")
+    regular = lines.groupBy("order_date").agg(
         F.sum("line_total").alias("total_revenue"),
         F.sum(gross).alias("total_gross_revenue"),
         F.sum(gross - c("line_total")).alias("total_discounts_given"),
@@ -84,6 +90,8 @@ def daily_measures(completed: DataFrame) -> DataFrame:
         count_if(band == "Low Value").alias("low_value_line_items"),
         F.count(F.lit(1)).alias("total_rows_aggregated"),
     )
+    agg = regular.join(distinct, regular["order_date"].eqNullSafe(distinct["_d"]), "left") \
+        .drop("_d")
     return agg.withColumns({
         "avg_line_items_per_order": F.when(
             c("total_orders") > 0,
