@@ -9,8 +9,6 @@ the range-partitioned operators in :mod:`ledgerline.operators.sequences`.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -271,8 +269,3 @@ def segment_migration(from_profile: DataFrame, to_profile: DataFrame) -> DataFra
     b = to_profile.select("customer_id", F.col("customer_segment").alias("to_segment"))
     return a.join(b, "customer_id").groupBy("from_segment", "to_segment").agg(
         F.count(F.lit(1)).alias("customers"))
-
-
-def as_of_date(value) -> dt.datetime:
-    from ..functions.scalar import to_datetime
-    return to_datetime(value)

@@ -20,7 +20,6 @@ from ..functions.rules import CUSTOMER_SEGMENTS
 from ..functions.scalar import first_match as ck_first_match
 from ..functions.scalar import lit_ts
 from ..operators import checks as ck
-from ..sources.schemas import SOURCE_TABLES
 
 
 @dataclass(frozen=True)
@@ -298,5 +297,3 @@ def raise_on_failed_health(report: DataFrame) -> list:
         raise HealthCheckError("health checks failed: " + "; ".join(failed))
     return rows
 
-
-SOURCE_NAMES = SOURCE_TABLES

@@ -37,11 +37,6 @@ class Warehouse:
         """Current headers with the columns the line models use."""
         return bronze.current_headers(self.sources.header, LINE_HEADER_COLUMNS)
 
-    @cached_property
-    def all_headers(self) -> DataFrame:
-        """Current headers with every source column."""
-        return bronze.current_headers(self.sources.header)
-
     @cached_property
     def details(self) -> DataFrame:
         return bronze.distinct_details(self.sources.detail)
