@@ -621,7 +621,7 @@ def quarantine_invalid_lines(spark: SparkSession, root: str, target: str | None
     d = w.sources.detail.select("SalesOrderID", "SalesOrderDetailID", "ProductID", "OrderQty",
                                 "UnitPrice", "LineTotal", "CarrierTrackingNumber",
                                 "SpecialOfferID", "UnitPriceDiscount", "ModifiedDate") \
-        .repartition("SalesOrderID").dropDuplicates()
+        .dropDuplicates()
     joined = d.join(ids, "SalesOrderID", "left")
     c = F.col
     reason = first_match([

@@ -50,12 +50,15 @@ def current_headers(header: DataFrame, columns=HEADER_COLUMNS, versions: bool =
 
 
 def distinct_details(detail: DataFrame, columns=DETAIL_COLUMNS) -> DataFrame:
-    """Detail rows with exact repeats removed, hash-partitioned on SalesOrderID.
+    """Detail rows with exact repeats removed.
 
-    Partitioning on the order key first lets the de-duplication and the later
-    join with the headers share one exchange of the largest table.
+    The de-duplicating aggregate combines map-side, so repeated copies of a
+    row collapse inside each input task before anything is shuffled, however
+    many copies one row has.  The join with the headers then shuffles the
+    distinct rows by order id, where adaptive execution splits an order that
+    holds a very large share of the lines.
     """
-    return detail.select(*columns).repartition("SalesOrderID").dropDuplicates()
+    return detail.select(*columns).dropDuplicates()
 
 
 def join_order_lines(headers: DataFrame, details: DataFrame) -> DataFrame:
