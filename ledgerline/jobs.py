@@ -15,10 +15,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .functions import rules
-from .functions.scalar import count_if, first_match, lit_ts, surrogate_key, to_datetime
-from .operators.ranking import global_ntile, global_percent_rank, global_row_number, top_k_per_group
-from .plans import bronze, customers, daily, products
+from .functions.scalar import (count_if, first_match, lit_date, lit_ts, month_name, surrogate_key,
+    to_datetime, two_part_name)
+from .operators.checks import date_range_violations, union_all
+from .operators.ranking import (exact_group_quantiles, global_ntile, global_percent_rank,
+    global_row_number, top_k_per_group)
+from .operators.sequences import session_numbers
+from .operators.tables import check_equality, date_spine, pivot_values, union_relations
+from .plans import analytics, baskets, bronze, customers, daily, models, products, quality, sketches
+from .plans.analytics import late_header_rows
+from .plans.refresh import (check_parents, default_target, ingest_sources as run_ingest, LAYER_TABLES,
+    row_counts, warehouse_refresh as run_refresh)
+from .plans.silver import passes_amount_rules
 from .plans.warehouse import DEFAULT_AS_OF, Warehouse
+from .streaming import jobs as streams
+from .streaming.incremental import incremental_bronze_lines as run_incremental_load
+from .streaming.jobs import work_folder
 
 AsOf = dt.datetime | dt.date | str
 
@@ -210,7 +222,6 @@ def daily_sales_gap_filled(spark: SparkSession, root: str, start: dt.date | str
     """Completed revenue and orders for every calendar date in a range, zero on
     dates without sales.  The range defaults to the first and last completed
     order dates and is generated as a date spine by Spark."""
-    from .operators.tables import date_spine
     series = daily.daily_revenue_series(_w(spark, root).completed_lines) \
         .where(F.col("order_date").isNotNull())
     bounds = series.agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi"))
@@ -449,7 +460,6 @@ def top_products_per_category(spark: SparkSession, root: str, k: int = 10) -> Da
 
 def bronze_line_checks(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """The declared checks on bronze order lines, one report row per check."""
-    from .plans import quality
     w = _w(spark, root, as_of)
     parents = {"customers": w.sources.customer,
                "products": bronze.valid_products(w.sources.product)}
@@ -459,15 +469,12 @@ def bronze_line_checks(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_
 
 def source_quality_checks(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """The thirty declared checks on the raw source rows."""
-    from .plans import quality
     w = _w(spark, root, as_of)
     return quality.source_quality_checks(w.sources.by_name(), w.as_of)
 
 
 def quality_check_suite(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """All 91 declared checks over sources and the built models."""
-    from .plans import quality
-    from .plans.refresh import LAYER_TABLES, check_parents
     w = _w(spark, root, as_of)
     models = {name: getattr(w, name) for _, name in LAYER_TABLES
               if name not in ("bronze_sales_orders", "silver_sales_orders")}
@@ -479,7 +486,6 @@ def quality_check_suite(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS
 
 def source_freshness(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Age of each source's newest load time, graded pass, warn or error."""
-    from .plans import quality
     w = _w(spark, root, as_of)
     return quality.source_freshness(w.sources.by_name(), w.as_of)
 
@@ -488,7 +494,6 @@ def warehouse_health(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF
                      raise_on_failure: bool = True) -> DataFrame:
     """Post-build health report; gathers all four checks, then raises once if any
     failed (unless ``raise_on_failure`` is False)."""
-    from .plans import quality
     w = _w(spark, root, as_of)
     report = quality.warehouse_health({
         "bronze_products": w.bronze_products, "silver_products": w.silver_products,
@@ -505,23 +510,18 @@ def warehouse_refresh(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_O
 
     ``target`` defaults to a folder under the session's shared checkpoint folder.
     """
-    from .plans.refresh import default_target
-    from .plans.refresh import warehouse_refresh as refresh
-    return refresh(_w(spark, root, as_of), target or default_target(spark))
+    return run_refresh(_w(spark, root, as_of), target or default_target(spark))
 
 
 def ingest_sources(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Read the seven extracts with declared schemas, write typed tables (flags as
     0/1) and report load counts per table."""
-    from .plans.refresh import default_target, ingest_sources as ingest
     w = _w(spark, root)
-    return ingest(spark, w.sources.by_name(), target or default_target(spark, "sources"))
+    return run_ingest(spark, w.sources.by_name(), target or default_target(spark, "sources"))
 
 
 def layer_row_counts(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Raw row counts of the seven sources and counts of the nine built tables."""
-    from .operators.checks import union_all
-    from .plans.refresh import LAYER_TABLES, row_counts
     w = _w(spark, root, as_of)
     src = [df.agg(F.count(F.lit(1)).cast("long").alias("row_count"))
            .select(F.lit("source").alias("layer"), F.lit(name).alias("table_name"), "row_count")
@@ -536,8 +536,6 @@ def layer_row_counts(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF
 def order_date_range_check(spark: SparkSession, root: str, start_date: dt.date | str = "2019-07-01",
                            end_date: dt.date | str = "2023-07-01") -> DataFrame:
     """Current-header order dates outside [start, end midnight], grouped by value."""
-    from .functions.scalar import lit_date
-    from .operators.checks import date_range_violations
     s = dt.date.fromisoformat(str(start_date))
     e = dt.date.fromisoformat(str(end_date))
     headers = bronze.current_headers(_w(spark, root).sources.header, ("OrderDate", "ModifiedDate"))
@@ -561,8 +559,6 @@ def mart_recency_check(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_
 
 def bronze_silver_line_diff(spark: SparkSession, root: str) -> DataFrame:
     """Line keys present in only one of bronze and silver lines."""
-    from .operators.tables import check_equality
-    from .plans.silver import passes_amount_rules
     w = _w(spark, root)
     keys = ["sales_order_id", "order_detail_id"]
     return check_equality(w.bronze_lines, passes_amount_rules(w.bronze_lines), keys,
@@ -572,7 +568,6 @@ def bronze_silver_line_diff(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_row_report(spark: SparkSession, root: str) -> DataFrame:
     """Per source: rows, exact repeats, keys held by several distinct rows and
     extra versions."""
-    from .operators.checks import union_all
     parts = []
     for name, df in _w(spark, root).sources.by_name().items():
         key = df.columns[0]
@@ -643,7 +638,6 @@ def quarantine_invalid_lines(spark: SparkSession, root: str, target: str | None
 def late_arrival_report(spark: SparkSession, root: str, lateness_days: int = 14) -> DataFrame:
     """Per load date, header versions that arrived more than ``lateness_days``
     after their order date."""
-    from .plans.analytics import late_header_rows
     return late_header_rows(_w(spark, root).sources.header.distinct(), lateness_days)
 
 
@@ -653,7 +647,6 @@ def late_arrival_report(spark: SparkSession, root: str, lateness_days: int = 14)
 
 def union_product_groupings(spark: SparkSession, root: str) -> DataFrame:
     """Subcategory and category tables stacked by column name with their origin."""
-    from .operators.tables import union_relations
     w = _w(spark, root)
     return union_relations({"product_subcategory": w.sources.subcategory,
                             "product_category": w.sources.category},
@@ -663,7 +656,6 @@ def union_product_groupings(spark: SparkSession, root: str) -> DataFrame:
 
 def named_customers(spark: SparkSession, root: str) -> DataFrame:
     """Customers whose person has a first name, with a two-part display name."""
-    from .functions.scalar import two_part_name
     w = _w(spark, root)
     p = w.sources.person.where(F.col("FirstName").isNotNull()).select(
         F.col("BusinessEntityID").alias("PersonID"), "FirstName", "MiddleName", "LastName",
@@ -739,7 +731,6 @@ def report_sales_for_year(spark: SparkSession, root: str, year: int = 2022) -> D
 
 def report_monthly_revenue(spark: SparkSession, root: str, year: int = 2022) -> DataFrame:
     """One calendar year's completed revenue and orders per month."""
-    from .functions.scalar import month_name
     lines = _w(spark, root).completed_lines.where(F.year("order_date") == year)
     monthly = lines.groupBy(F.month("order_date").alias("order_month")).agg(
         F.sum("line_total").alias("total_revenue"),
@@ -757,7 +748,6 @@ def report_monthly_revenue(spark: SparkSession, root: str, year: int = 2022) ->
 def category_channel_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Completed revenue per category and month with one column per sales
     channel (a pivot over the two known channel values, so no discovery pass)."""
-    from .operators.tables import pivot_values
     w = _w(spark, root)
     names = w.bronze_products.select("product_id", "category_name")
     lines = w.completed_lines.where(F.col("order_date").isNotNull()) \
@@ -775,14 +765,12 @@ def category_channel_monthly_revenue(spark: SparkSession, root: str) -> DataFram
 def territory_daily_sales(spark: SparkSession, root: str) -> DataFrame:
     """Completed revenue, orders and customers per territory and date with a
     running total per territory."""
-    from .plans import analytics
     return analytics.territory_daily_sales(_w(spark, root).completed_lines)
 
 
 def category_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Completed revenue and units per category, subcategory and month, with
     year-over-year growth."""
-    from .plans import analytics
     w = _w(spark, root)
     return analytics.category_monthly_revenue(w.completed_lines, w.bronze_products)
 
@@ -790,20 +778,17 @@ def category_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
 def salesperson_performance(spark: SparkSession, root: str) -> DataFrame:
     """Per sales person and fiscal year: orders, revenue, customers, on-time share
     and revenue rank."""
-    from .plans import analytics
     w = _w(spark, root)
     return analytics.salesperson_performance(w.completed_lines, w.sources.person)
 
 
 def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     """Monthly first-order cohorts and how many order again in each later month."""
-    from .plans import analytics
     return analytics.customer_cohort_retention(_w(spark, root).silver_lines)
 
 
 def shipping_performance_by_method(spark: SparkSession, root: str) -> DataFrame:
     """Per ship method and month: shipped, on-time and late orders and mean days."""
-    from .plans import analytics
     w = _w(spark, root)
     headers = bronze.current_headers(w.sources.header, ("OrderDate", "DueDate", "ShipDate",
                                                         "ShipMethodID", "ModifiedDate"))
@@ -812,20 +797,16 @@ def shipping_performance_by_method(spark: SparkSession, root: str) -> DataFrame:
 
 def order_level_summary(spark: SparkSession, root: str) -> DataFrame:
     """One row per order with kept lines: an order-grain fact table."""
-    from .plans import analytics
     return analytics.order_level_summary(_w(spark, root).silver_lines)
 
 
 def special_offer_effectiveness(spark: SparkSession, root: str) -> DataFrame:
     """Per special offer: lines, orders, units, revenue, discount and revenue share."""
-    from .plans import analytics
-    from .plans.silver import passes_amount_rules
     return analytics.special_offer_effectiveness(passes_amount_rules(_w(spark, root).bronze_lines))
 
 
 def new_vs_returning_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per date, first-time versus returning customers and their revenue."""
-    from .plans import analytics
     return analytics.new_vs_returning_daily(_w(spark, root).silver_lines)
 
 
@@ -834,7 +815,6 @@ def customer_segment_migration(spark: SparkSession, root: str,
                                to_date: AsOf = "2023-07-15") -> DataFrame:
     """Transition counts between the ten segments from one as-of date to another,
     each computed only from lines ordered before that date."""
-    from .plans import analytics
     w = _w(spark, root)
     a, b = to_datetime(from_date), to_datetime(to_date)
     lines = w.silver_lines
@@ -845,20 +825,17 @@ def customer_segment_migration(spark: SparkSession, root: str,
 
 def repeat_purchase_interval(spark: SparkSession, root: str) -> DataFrame:
     """Per repeat customer: median, mean and longest gap between order dates."""
-    from .plans import analytics
     return analytics.repeat_purchase_gaps(_w(spark, root).silver_lines)
 
 
 def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Histogram of lines per order by channel with mean order value and share."""
-    from .plans import analytics
     return analytics.basket_size_distribution(_w(spark, root).silver_lines)
 
 
 def customer_order_sessions(spark: SparkSession, root: str, gap_days: int = 30) -> DataFrame:
     """Buying spells per customer: orders separated by more than ``gap_days``
     start a new spell (session windows computed over range partitions)."""
-    from .operators.sequences import session_numbers
     w = _w(spark, root)
     h = bronze.current_headers(w.sources.header, ("CustomerID", "OrderDate", "TotalDue",
                                                   "ModifiedDate"))
@@ -872,27 +849,23 @@ def customer_order_sessions(spark: SparkSession, root: str, gap_days: int = 30)
 
 def order_status_history(spark: SparkSession, root: str) -> DataFrame:
     """Type-2 history of order versions with validity intervals."""
-    from .plans import analytics
     return analytics.order_status_history(_w(spark, root).sources.header)
 
 
 def product_price_changes(spark: SparkSession, root: str) -> DataFrame:
     """Changes in each product's daily highest unit price per channel."""
-    from .plans import analytics
     return analytics.product_price_changes(_w(spark, root).silver_lines)
 
 
 def daily_revenue_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Dates whose completed revenue is more than three trailing standard
     deviations from the trailing 28-row mean."""
-    from .plans import analytics
     return analytics.daily_revenue_anomalies(
         daily.daily_revenue_series(_w(spark, root).completed_lines))
 
 
 def order_value_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Completed orders outside 1.5 interquartile ranges of their channel."""
-    from .operators.ranking import exact_group_quantiles
     w = _w(spark, root)
     h = bronze.current_headers(w.sources.header, ("Status", "ShipDate", "OnlineOrderFlag",
                                                   "TotalDue", "ModifiedDate"))
@@ -912,13 +885,11 @@ def order_value_outliers(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_daily_unique_customers(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct customers and products per date (exact when small)."""
-    from .plans import sketches
     return sketches.approx_daily_unique_customers(_w(spark, root).completed_lines)
 
 
 def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, p90 and p99 of completed order value per month and channel."""
-    from .plans import sketches
     w = _w(spark, root)
     h = bronze.current_headers(w.sources.header, ("Status", "ShipDate", "OrderDate",
                                                   "OnlineOrderFlag", "TotalDue", "ModifiedDate"))
@@ -927,25 +898,21 @@ def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
     """Products on at least 1% of order lines, with line counts and share."""
-    from .plans import sketches
     return sketches.heavy_hitter_products(_w(spark, root).silver_lines)
 
 
 def product_pair_affinity(spark: SparkSession, root: str, min_orders: int = 20) -> DataFrame:
     """Support, confidence and lift of product pairs bought together."""
-    from .plans import baskets
     return baskets.product_pair_affinity(_w(spark, root).silver_lines, min_orders)
 
 
 def frequent_product_sets(spark: SparkSession, root: str, min_support: float = 0.005) -> DataFrame:
     """Product sets of any size bought together in at least a share of orders."""
-    from .plans import baskets
     return baskets.frequent_product_sets(_w(spark, root).silver_lines, min_support)
 
 
 def copurchase_product_groups(spark: SparkSession, root: str, min_orders: int = 20) -> DataFrame:
     """Connected groups of products linked by frequent co-purchase."""
-    from .plans import baskets
     return baskets.copurchase_product_groups(_w(spark, root).silver_lines, min_orders)
 
 
@@ -956,14 +923,12 @@ def copurchase_product_groups(spark: SparkSession, root: str, min_orders: int =
 def churn_propensity_model(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF,
                            horizon_days: int = 180) -> DataFrame:
     """Held-out customers' probability of not ordering in the next horizon."""
-    from .plans import models
     w = _w(spark, root, as_of)
     return models.churn_propensity(w.silver_lines, w.sources.customer, w.as_of, horizon_days)
 
 
 def customer_ltv_model(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Predicted revenue over the next 365 days per customer."""
-    from .plans import models
     w = _w(spark, root, as_of)
     return models.customer_ltv(w.silver_lines, w.sources.customer, w.as_of)
 
@@ -971,13 +936,11 @@ def customer_ltv_model(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_
 def customer_kmeans_segments(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF,
                              k: int = 4) -> DataFrame:
     """K-means clusters of customers on scaled recency, frequency and value."""
-    from .plans import models
     return models.customer_kmeans(_w(spark, root, as_of).customer_profile, k)
 
 
 def daily_revenue_forecast(spark: SparkSession, root: str, horizon: int = 28) -> DataFrame:
     """Completed revenue forecast for the next ``horizon`` days with intervals."""
-    from .plans import models
     return models.daily_revenue_forecast(
         daily.daily_revenue_series(_w(spark, root).completed_lines), horizon)
 
@@ -990,28 +953,24 @@ def stream_bronze_order_lines(spark: SparkSession, root: str, as_of: AsOf = DEFA
                               folder: str | None = None) -> DataFrame:
     """Stream header and detail rows into the bronze line table, revising lines
     when newer header versions arrive; restartable from its checkpoint."""
-    from .streaming import jobs as streams
     return streams.stream_bronze_order_lines(spark, root, to_datetime(as_of), folder)
 
 
 def stream_daily_completed_revenue(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF,
                                    folder: str | None = None) -> DataFrame:
     """Streaming daily completed revenue and orders, revised as versions arrive."""
-    from .streaming import jobs as streams
     return streams.stream_daily_completed_revenue(spark, root, to_datetime(as_of), folder)
 
 
 def stream_current_order_headers(spark: SparkSession, root: str,
                                  folder: str | None = None) -> DataFrame:
     """Streaming conditional upsert of header versions into the current-order table."""
-    from .streaming import jobs as streams
     return streams.stream_current_order_headers(spark, root, folder)
 
 
 def stream_late_row_monitor(spark: SparkSession, root: str, lateness_days: int = 14,
                             folder: str | None = None) -> DataFrame:
     """Streaming count of late-arriving header versions per load day."""
-    from .streaming import jobs as streams
     return streams.stream_late_row_monitor(spark, root, lateness_days, folder)
 
 
@@ -1019,9 +978,8 @@ def incremental_bronze_lines(spark: SparkSession, root: str, as_of: AsOf = DEFAU
                              days_per_batch: int = 183, folder: str | None = None) -> DataFrame:
     """Merge header and line rows into a stored bronze line table in load-date
     batches, resuming after the last finished batch."""
-    from .streaming.incremental import incremental_bronze_lines as run
-    from .streaming.jobs import work_folder
     w = _w(spark, root, as_of)
     folder = folder or work_folder(spark, "incremental_bronze_lines", root, w.as_of, days_per_batch)
-    return run(spark, w.sources.header, w.sources.detail, folder, w.as_of, days_per_batch) \
+    return run_incremental_load(spark, w.sources.header, w.sources.detail, folder, w.as_of,
+                                days_per_batch) \
         .select(*bronze.BRONZE_LINE_COLUMNS)
