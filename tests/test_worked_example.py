@@ -12,7 +12,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerline.plans import bronze, customers, daily, products, silver
 from ledgerline.sources.readers import Sources
