@@ -1,0 +1 @@
+"""Scalar helpers and business rules as Spark Column functions."""

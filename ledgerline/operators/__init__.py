@@ -1,0 +1 @@
+"""Reusable DataFrame operators: versions, ranks, sequences, checks, table utilities."""

@@ -1,0 +1 @@
+"""Layer models, quality suite, refresh and analytics built from the operators."""

@@ -1,0 +1 @@
+"""Declared schemas, readers and sinks of the source extracts."""

@@ -1,0 +1 @@
+"""Structured Streaming loads and the incremental batch load."""
