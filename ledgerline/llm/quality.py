@@ -9,6 +9,7 @@ like noise, one far below like a template; both are rejected.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..operators.storage import stored
 from .hashing import mixed
-from .words import WORD
+from .words import BLANK
 
 ORDER = 5
 #: Marks before and after each word.
@@ -32,13 +33,17 @@ MOST_GRAMS = 4_000_000
 WIDER = 3.0
 LEAST_MARGIN = 0.8
 
+#: Documents that a task measures at once, and words per language whose probability it remembers.
+DOCS_AT_ONCE = 1000
+KNOWN_WORDS = 400_000
+
 LEAST_WORDS = 50
 MOST_REPEATED = 0.5
 
 
 def gram_counts(docs: DataFrame) -> DataFrame:
     """lang, gram, c: how often each n-gram of length ORDER occurs in the words of the documents."""
-    words = docs.select("lang", F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word")) \
+    words = docs.select("lang", F.explode(F.split("text", BLANK)).alias("word")).where("word != ''") \
         .groupBy("lang", "word").agg(F.count(F.lit(1)).alias("c"))
     signs = F.split(F.concat(F.lit(START * (ORDER - 1)), F.col("word"), F.lit(END)), "")
     grams = F.transform(F.sequence(F.lit(1), F.size("signs") - (ORDER - 1)),
@@ -124,8 +129,8 @@ class Model:
         at = np.minimum(np.searchsorted(table[0], key), len(table[0]) - 1)
         return table[0][at] == key, table[1][at]
 
-    def score(self, language: str, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Log probability and number of predicted signs of each word."""
+    def score(self, language: str, words: list[str]) -> np.ndarray:
+        """Log probability of each word."""
         n = np.array([len(w) + 1 for w in words])
         text = np.frombuffer("".join([START * (ORDER - 1) + w + END for w in words]).encode("utf-32-le"), "<u4")
         word = np.repeat(np.arange(len(words)), n)
@@ -141,12 +146,12 @@ class Model:
             known, value = self.find(self.weights, self.key(own[left], signs[:, :-1]))
             total[left[known]] += value[known]
         total[left] -= np.log(len(self.language) + 1e5)  # a sign that never occurred
-        return np.bincount(word, total, len(words)), n
+        return np.bincount(word, total, len(words))
 
 
 def language_model(docs: DataFrame) -> Model:
     """Model of all documents; lang must not be null."""
-    values, weights = kneser_ney(gram_counts(docs))
+    values, weights = kneser_ney(stored(gram_counts(docs), "gram-counts"))
 
     def gathered(table: DataFrame) -> pa.Table:
         n = table.count()
@@ -179,9 +184,21 @@ def measures(docs: DataFrame, model: Model) -> DataFrame:
     names = ["doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_perplexity"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores: dict[str, dict[str, float]] = defaultdict(dict)
+
+        def score(language: str, words: list[str]) -> np.ndarray:
+            """Log probability of each word; words met before in this task are looked up."""
+            known = scores[language]
+            if len(known) > KNOWN_WORDS:
+                known.clear()
+            new = [w for w in words if w not in known]
+            if new:
+                known.update(zip(new, shared.value.score(language, new).tolist()))
+            return np.array([known[w] for w in words])
+
         for whole in batches:
-            for start in range(0, whole.num_rows, 1000):
-                batch = whole.slice(start, 1000)
+            for start in range(0, whole.num_rows, DOCS_AT_ONCE):
+                batch = whole.slice(start, DOCS_AT_ONCE)
                 texts = [t or b"" for t in batch.column(2).cast(pa.binary()).to_pylist()]
                 split = [t.split() for t in texts]  # of bytes: at ASCII white space alone
                 n = np.array([len(w) for w in split])
@@ -189,15 +206,13 @@ def measures(docs: DataFrame, model: Model) -> DataFrame:
                 doc = np.repeat(np.arange(len(n)), n)
                 plain = [w.decode() for w in distinct]
                 chars = np.bincount(doc, np.array([len(w) for w in plain], dtype=float)[word], len(n)) if len(word) else n * 0.0
-                total, signs = np.zeros(len(n)), np.zeros(len(n))
+                total, signs = np.zeros(len(n)), chars + n  # each word's end is predicted, too
                 language = np.array(batch.column(1).to_pylist(), dtype=object)
                 for name in set(language):
                     mine = (language == name)[doc]
                     if mine.any():
                         own, back = np.unique(word[mine], return_inverse=True)
-                        value, length = shared.value.score(name, [plain[i] for i in own])
-                        total += np.bincount(doc[mine], value[back], len(n))
-                        signs += np.bincount(doc[mine], length[back], len(n))
+                        total += np.bincount(doc[mine], score(name, [plain[i] for i in own])[back], len(n))
                 lines = [[x for x in t.split(b"\n") if x.strip()] for t in texts]
                 perplexity = np.divide(-total, signs, out=np.full(len(n), np.nan), where=signs > 0)
                 yield pa.RecordBatch.from_arrays([

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+BLANK = r"[\x20\x09-\x0D]+"
 
 
 def word_count(text: Column) -> Column:
