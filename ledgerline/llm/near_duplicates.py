@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +24,9 @@ from .words import WORD
 
 SHINGLE = 5
 BANDS, ROWS = 24, 5
-#: Buckets of up to so many different texts are compared pair by pair.
-PAIRWISE = 48
+#: Groups of up to so many different texts are compared pair by pair, larger ones in blocks.
+PAIRWISE = 32
+BLOCK = 2000
 #: Words that a task hashes at once.
 CHUNK_WORDS = 1_000_000
 
@@ -81,7 +83,7 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """doc_id, digest of the text, band keys and shingle hashes of every document."""
+    """doc_id, digest of the text, band keys, shingle hashes and registers of every document."""
     words = F.transform(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w))
     rows = docs.select("doc_id", F.md5("text").alias("digest"),
                        F.coalesce(words, F.array().cast("array<long>")).alias("words"))
@@ -97,17 +99,21 @@ def sketches(docs: DataFrame) -> DataFrame:
                 hashes = batch.column(2).flatten().to_numpy(zero_copy_only=False).view(np.uint64)
                 doc, shingle, count = shingles(hashes, ends[stop - batch.num_rows:stop] - before)
                 n = batch.num_rows
-                keys = band_keys(signatures(doc, shingle, count.astype(float), n, BANDS * ROWS))
+                # a phrase that fills a text by repetition counts more than others, but not for the whole text
+                registers = signatures(doc, shingle, 1 + np.log(count), n, BANDS * ROWS)
+                keys = band_keys(registers)
                 sizes = np.bincount(doc, minlength=n)
                 keyed = np.cumsum([0, *np.where(sizes > 0, BANDS, 0)], dtype=np.int32)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0), batch.column(1),
                     pa.ListArray.from_arrays(keyed, keys[sizes > 0].ravel()),
-                    pa.ListArray.from_arrays(np.cumsum([0, *sizes], dtype=np.int32), shingle.view(np.int32))],
-                    names=["doc_id", "digest", "bands", "shingles"])
+                    pa.ListArray.from_arrays(np.cumsum([0, *sizes], dtype=np.int32), shingle.view(np.int32)),
+                    pa.array([r.tobytes() for r in registers], pa.binary())],
+                    names=["doc_id", "digest", "bands", "shingles", "registers"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {kind}, digest string, bands array<long>, shingles array<int>")
+    return rows.mapInArrow(run, f"doc_id {kind}, digest string, bands array<long>, shingles array<int>, "
+                           "registers binary")
 
 
 def similarities(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -119,69 +125,91 @@ def similarities(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         "a", "b", (common / (F.size("x") + F.size("y") - common)).alias("similarity"))
 
 
-def links(sketched: DataFrame, threshold: float) -> DataFrame:
-    """Links (a, b) between different texts, each named by its smallest doc_id.
+def likely_pairs(groups: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of different classes within large groups that agree in enough registers.
 
-    Small buckets are compared pair by pair.  In a larger one, every text is compared with
-    one leader.  Jaccard distance obeys the triangle inequality, so texts much closer to
-    the leader than the nearest unlinked text is can have no link to an unlinked one, and
-    are done.  The others are split by one more band, until every bucket is small or done.
+    ``groups`` has leader, doc, class, other (not of the leader's class) and registers.  Each
+    text of another class is held against all texts of the group, in blocks of at most
+    BLOCK by BLOCK, so that no group is gathered in one task.  The bar is three standard
+    errors below the threshold; what passes is compared exactly afterwards.
     """
-    keyed = stored(sketched.select("digest", "doc_id", F.explode("bands").alias("band"))
-                   .groupBy("band", "digest").agg(F.min("doc_id").alias("doc")).select("band", "doc"), "band-keys")
-    groups = keyed.select(F.col("band").alias("bucket"), F.col("band").alias("last"), "doc")
-    sets, found = None, []
-    far = 1 - threshold
-    while True:
-        # the leader is random per bucket, so that many buckets tie a large class together
-        about = groups.groupBy("bucket").agg(
-            F.count(F.lit(1)).alias("n"), F.min_by("doc", F.xxhash64("bucket", "doc")).alias("leader")).where("n > 1")
-        groups = stored(groups.join(about, "bucket"), "buckets")
-        if sets is None:
-            some = groups.select("doc").distinct()
-            sets = stored(sketched.select(F.col("doc_id").alias("doc"), "shingles").join(some, "doc", "left_semi"),
-                          "shingle-sets")
-        small = groups.where(F.col("n") <= PAIRWISE).groupBy("bucket").agg(F.array_sort(F.collect_list("doc")).alias("d"))
-        pairs = small.select("d", F.posexplode("d").alias("i", "a")) \
-            .select("a", F.explode(F.slice("d", F.col("i") + 2, F.size("d"))).alias("b"))
-        large = groups.where((F.col("n") > PAIRWISE) & (F.col("doc") != F.col("leader")))
-        compared = stored(similarities(pairs.unionByName(
-            large.select(F.col("leader").alias("a"), F.col("doc").alias("b"))), sets), "similarities")
-        found.append(compared.where(F.col("similarity") >= threshold).select("a", "b"))
-        if large.isEmpty():
-            break
-        apart = large.join(compared.select(F.col("a").alias("leader"), F.col("b").alias("doc"),
-                                           (1 - F.col("similarity")).alias("distance")), ["leader", "doc"])
-        nearest = apart.where(F.col("distance") > far).groupBy("bucket").agg(F.min("distance").alias("nearest"))
-        left = apart.join(nearest, "bucket").where(F.col("distance") >= F.col("nearest") - far)
-        # bands join in ascending order, so that each set of bands comes up once
-        groups = left.select("bucket", "last", "doc").join(keyed, "doc").where("band > last").select(
-            F.xxhash64("bucket", "band").alias("bucket"), F.col("band").alias("last"), "doc")
-    out = found[0]
-    for more in found[1:]:
-        out = out.unionByName(more)
-    return out
+    bar = threshold - 3 * (threshold * (1 - threshold) / (BANDS * ROWS)) ** 0.5
+    blocks = groups.groupBy("leader").agg(
+        F.ceil(F.count_if("other") / BLOCK).alias("queries"), F.ceil(F.count(F.lit(1)) / BLOCK).alias("members"))
+    dealt = groups.join(blocks, "leader")
+
+    def side(rows: DataFrame, own: str, every: str, query: bool) -> DataFrame:
+        return rows.withColumn(own, F.pmod(F.xxhash64("doc"), own)).withColumn(
+            every, F.explode(F.sequence(F.lit(0), F.col(every) - 1))).select(
+                "leader", "queries", "members", "doc", "class", "registers", F.lit(query).alias("query"))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        query, member = rows[rows["query"]], rows[~rows["query"]]
+        left, right = (np.frombuffer(b"".join(x["registers"]), "<u4").reshape(len(x), -1) for x in (query, member))
+        found = [(right == row).mean(axis=1) >= bar for row in left]
+        i, j = np.nonzero(np.array(found).reshape(len(left), len(right)))
+        differ = query["class"].to_numpy()[i] != member["class"].to_numpy()[j]
+        return pd.DataFrame({"a": query["doc"].to_numpy()[i[differ]], "b": member["doc"].to_numpy()[j[differ]]})
+
+    both = side(dealt.where("other"), "queries", "members", True).unionByName(side(dealt, "members", "queries", False))
+    kind = groups.schema["doc"].dataType.simpleString()
+    return both.groupBy("leader", "queries", "members").applyInPandas(compare, f"a {kind}, b {kind}")
+
+
+def linked_classes(sketched: DataFrame, threshold: float) -> DataFrame:
+    """Classes (node, component) of the different texts, each named by its smallest doc_id.
+
+    In every bucket, all texts are compared with one leader, the text that meets most others
+    in its buckets, as an original does among its copies.  That ties most buckets into one
+    class.  In the others, only pairs of different classes can add something: small groups
+    compare them all, large ones those that agree in enough registers.
+    """
+    keyed = sketched.select(F.xxhash64("digest").alias("text"), "doc_id", F.explode("bands").alias("bucket")) \
+        .groupBy("bucket", "text").agg(F.min("doc_id").alias("doc")).select("bucket", "doc")
+    keyed = stored(keyed, "band-keys")
+    sizes = keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    buckets = stored(keyed.join(sizes, "bucket"), "buckets")
+    sets = stored(sketched.select(F.col("doc_id").alias("doc"), "shingles", "registers").join(
+        buckets.select("doc").distinct(), "doc", "left_semi"), "shingle-sets")
+    met = buckets.groupBy("doc").agg(F.sum("n").alias("met"))
+    leaders = buckets.join(met, "doc").groupBy("bucket").agg(
+        F.max_by("doc", F.struct("met", F.xxhash64("doc"))).alias("leader"))
+    groups = stored(buckets.join(leaders, "bucket").where("doc != leader").select("leader", "doc").distinct(), "groups")
+    near = F.col("similarity") >= threshold
+    links = stored(similarities(groups.select(F.col("leader").alias("a"), F.col("doc").alias("b")), sets)
+                   .where(near).select("a", "b"), "links")
+    classes = stored(connected_components(links, "a", "b"), "classes")
+
+    groups = groups.join(classes.select(F.col("node").alias("doc"), F.col("component").alias("class")), "doc", "left") \
+        .join(classes.select(F.col("node").alias("leader"), F.col("component").alias("first")), "leader", "left") \
+        .select("leader", "doc", F.coalesce("class", "doc").alias("class"),
+                (F.coalesce("class", "doc") != F.coalesce("first", "leader")).alias("other"))
+    open_groups = groups.groupBy("leader").agg(F.count(F.lit(1)).alias("n"), F.max("other").alias("open")) \
+        .where("open and n > 1").select("leader", "n")
+    groups = stored(groups.join(open_groups, "leader"), "open-groups")
+    small = groups.where(F.col("n") <= PAIRWISE).groupBy("leader").agg(
+        F.array_sort(F.collect_list(F.struct("doc", "class"))).alias("d"))
+    pairs = small.select("d", F.posexplode("d").alias("i", "x")) \
+        .select("x", F.explode(F.slice("d", F.col("i") + 2, F.size("d"))).alias("y")) \
+        .where("x.class != y.class").select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"))
+    large = groups.where(F.col("n") > PAIRWISE).join(sets.select("doc", "registers"), "doc")
+    more = stored(similarities(pairs.unionByName(likely_pairs(large, threshold)), sets).where(near).select("a", "b"), "more-links")
+    return classes if more.isEmpty() else connected_components(links.unionByName(more), "a", "b")
 
 
 def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Class of every document: those linked, directly or through others, share one.
 
-    Input: doc_id, text; other columns are ignored.  Output: doc_id, class_id (the smallest
-    doc_id of the class) and n_links, the links of its text to different texts that were
-    verified (a large class is tied together without comparing all its pairs).  Equal texts
-    are always in one class.  A null text is alone in its class, a text without words is
+    Input: doc_id, text; other columns are ignored.  Output: doc_id and class_id, the
+    smallest doc_id of the class.  Equal texts are always in one class.  A null text is alone in its class, a text without words is
     with its equals only.  Rows that share an id count as one document.
     """
     sketched = stored(sketches(docs.select("doc_id", "text")), "sketches")
-    linked = stored(links(sketched, threshold).distinct(), "duplicate-links")
-    classes = connected_components(linked, "a", "b").select(F.col("node").alias("first"), "component")
-    degrees = linked.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(
-        F.count(F.lit(1)).alias("n_links"))
+    classes = linked_classes(sketched, threshold).select(F.col("node").alias("first"), "component")
     texts = sketched.groupBy("digest").agg(F.min("doc_id").alias("first")).where("digest is not null") \
-        .join(classes.join(degrees, "first"), "first", "left")
+        .join(classes, "first", "left")
     return sketched.select("doc_id", "digest").join(texts, "digest", "left").select(
-        "doc_id", F.coalesce("component", "first", "doc_id").alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
+        "doc_id", F.coalesce("component", "first", "doc_id").alias("class_id"))
 
 
 def without_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
