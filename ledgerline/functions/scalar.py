@@ -96,12 +96,12 @@ def month_diff(start: ColumnLike, end: ColumnLike) -> Column:
 
 def fiscal_year(d: ColumnLike, start_month: int = 7) -> Column:
     """Fiscal year starting in ``start_month``, named for the calendar year it ends in."""
-    return F.year(F.add_months(F.to_date(col(d)), 13 - start_month)).cast("int")
+    return F.year(F.add_months(F.to_date(col(d)), (13 - start_month) % 12)).cast("int")
 
 
 def fiscal_quarter(d: ColumnLike, start_month: int = 7) -> Column:
     """Fiscal quarter 1-4 for a year starting in ``start_month`` (July: Jul-Sep is 1)."""
-    return F.quarter(F.add_months(F.to_date(col(d)), 13 - start_month)).cast("int")
+    return F.quarter(F.add_months(F.to_date(col(d)), (13 - start_month) % 12)).cast("int")
 
 
 def weekday_name(d: ColumnLike) -> Column:

@@ -219,3 +219,9 @@ def test_scalar_helpers(spark):
         month_diff("a", "b").alias("m"), surrogate_key("n").alias("kn"),
         surrogate_key("e").alias("ke")).first()
     assert row["m"] == 1 and row["kn"] != row["ke"]
+
+
+def test_long_chain_is_one_component(spark):
+    from ledgerline.operators.components import connected_components as components
+    chain = spark.createDataFrame([(i, i + 1) for i in range(300)], "src long, dst long")
+    assert {r["component"] for r in components(chain).collect()} == {0}
