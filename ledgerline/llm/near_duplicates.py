@@ -9,12 +9,12 @@ are compared exactly, and links at or above the threshold join them into classes
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
@@ -24,9 +24,8 @@ from .words import WORD
 
 SHINGLE = 5
 BANDS, ROWS = 24, 5
-#: Groups of up to so many different texts are compared pair by pair, larger ones in blocks.
-PAIRWISE = 32
-BLOCK = 2000
+#: Texts and shingles of a block, about; larger groups are cut into several.
+BLOCK, BLOCK_SHINGLES = 2000, 2_000_000
 #: Words that a task hashes at once.
 CHUNK_WORDS = 1_000_000
 
@@ -82,118 +81,152 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
-def sketches(docs: DataFrame) -> DataFrame:
-    """doc_id, digest of the text, band keys, shingle hashes and registers of every document."""
+def _per_text(docs: DataFrame, build: Callable[..., list[pa.Array]], schema: str) -> DataFrame:
+    """Rows that ``build`` makes of the shingles of every document.
+
+    ``build`` gets the number of documents, then document, shingle and count of each
+    shingle; its arrays follow doc_id in the result.
+    """
     words = F.transform(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w))
-    rows = docs.select("doc_id", F.md5("text").alias("digest"),
-                       F.coalesce(words, F.array().cast("array<long>")).alias("words"))
+    rows = docs.select("doc_id", F.coalesce(words, F.array().cast("array<long>")).alias("words"),
+                       F.md5("text").alias("digest"))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    names = ["doc_id", "digest", *[part.split()[0] for part in schema.split(", ")]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            ends = np.cumsum(whole.column(2).value_lengths().to_numpy(zero_copy_only=False))
+            ends = np.cumsum(whole.column(1).value_lengths().to_numpy(zero_copy_only=False))
             start = 0
             while start < whole.num_rows:
                 before = ends[start - 1] if start else 0
                 stop = max(start + 1, int(np.searchsorted(ends, before + CHUNK_WORDS, "right")))
                 batch, start = whole.slice(start, stop - start), stop
-                hashes = batch.column(2).flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-                doc, shingle, count = shingles(hashes, ends[stop - batch.num_rows:stop] - before)
-                n = batch.num_rows
-                # a phrase that fills a text by repetition counts more than others, but not for the whole text
-                registers = signatures(doc, shingle, 1 + np.log(count), n, BANDS * ROWS)
-                keys = band_keys(registers)
-                sizes = np.bincount(doc, minlength=n)
-                keyed = np.cumsum([0, *np.where(sizes > 0, BANDS, 0)], dtype=np.int32)
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0), batch.column(1),
-                    pa.ListArray.from_arrays(keyed, keys[sizes > 0].ravel()),
-                    pa.ListArray.from_arrays(np.cumsum([0, *sizes], dtype=np.int32), shingle.view(np.int32)),
-                    pa.array([r.tobytes() for r in registers], pa.binary())],
-                    names=["doc_id", "digest", "bands", "shingles", "registers"])
+                hashes = batch.column(1).flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+                made = build(batch.num_rows, *shingles(hashes, ends[stop - batch.num_rows:stop] - before))
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *made], names=names)
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {kind}, digest string, bands array<long>, shingles array<int>, "
-                           "registers binary")
+    return rows.mapInArrow(run, f"doc_id {kind}, digest string, {schema}")
+
+
+def sketches(docs: DataFrame) -> DataFrame:
+    """doc_id, digest of the text, number of shingles and band keys of every document."""
+    def build(n: int, doc: np.ndarray, shingle: np.ndarray, count: np.ndarray) -> list[pa.Array]:
+        # a phrase that fills a text by repetition counts more than others, but not for the whole text
+        keys = band_keys(signatures(doc, shingle, 1 + np.log(count), n, BANDS * ROWS))
+        sizes = np.bincount(doc, minlength=n)
+        ends = np.cumsum([0, *np.where(sizes > 0, BANDS, 0)], dtype=np.int32)
+        return [pa.array(sizes, pa.int64()), pa.ListArray.from_arrays(ends, keys[sizes > 0].ravel())]
 
+    return _per_text(docs, build, "size long, bands array<long>")
 
-def similarities(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Exact Jaccard similarity of each distinct pair (a, b) of documents."""
-    one = sets.select(F.col("doc").alias("a"), F.col("shingles").alias("x"))
-    other = sets.select(F.col("doc").alias("b"), F.col("shingles").alias("y"))
+
+def shingle_sets(docs: DataFrame) -> DataFrame:
+    """doc and distinct shingles of every document with words."""
+    def build(n: int, doc: np.ndarray, shingle: np.ndarray, count: np.ndarray) -> list[pa.Array]:
+        ends = np.cumsum([0, *np.bincount(doc, minlength=n)], dtype=np.int32)
+        return [pa.ListArray.from_arrays(ends, shingle.view(np.int32))]
+
+    return _per_text(docs, build, "shingles array<int>").select(F.col("doc_id").alias("doc"), "shingles") \
+        .where(F.size("shingles") > 0)
+
+
+def leader_links(groups: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of a leader and a text of its group whose exact similarity reaches the threshold."""
+    leaders = sets.join(groups.select(F.col("leader").alias("doc")).distinct(), "doc", "left_semi")
     common = F.size(F.array_intersect("x", "y"))
-    return pairs.distinct().join(one, "a").join(other, "b").select(
-        "a", "b", (common / (F.size("x") + F.size("y") - common)).alias("similarity"))
+    return groups.join(sets.select("doc", F.col("shingles").alias("y")), "doc") \
+        .join(leaders.select(F.col("doc").alias("leader"), F.col("shingles").alias("x")), "leader") \
+        .where(common / (F.size("x") + F.size("y") - common) >= threshold) \
+        .select(F.col("leader").alias("a"), F.col("doc").alias("b"))
 
 
-def likely_pairs(groups: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of different classes within large groups that agree in enough registers.
+def joining_links(docs: np.ndarray, classes: np.ndarray, query: np.ndarray, sets: list[np.ndarray],
+                  threshold: float) -> list[tuple]:
+    """Links that join the classes of some texts: each text marked ``query`` against all of other classes.
 
-    ``groups`` has leader, doc, class, other (not of the leader's class) and registers.  Each
-    text of another class is held against all texts of the group, in blocks of at most
-    BLOCK by BLOCK, so that no group is gathered in one task.  The bar is three standard
-    errors below the threshold; what passes is compared exactly afterwards.
+    Similarities are exact.  Classes merge as links are found, and of several links between
+    the same two classes only one is returned.
     """
-    bar = threshold - 3 * (threshold * (1 - threshold) / (BANDS * ROWS)) ** 0.5
-    blocks = groups.groupBy("leader").agg(
-        F.ceil(F.count_if("other") / BLOCK).alias("queries"), F.ceil(F.count(F.lit(1)) / BLOCK).alias("members"))
-    dealt = groups.join(blocks, "leader")
+    sizes = np.array([len(s) for s in sets])
+    starts = np.cumsum(sizes) - sizes
+    known, code = np.unique(np.concatenate(sets), return_inverse=True)
+    classes = np.unique(classes, return_inverse=True)[1]
+    mine = np.zeros(len(known), dtype=bool)
+    links = []
+    for i in np.flatnonzero(query):
+        fits = (classes != classes[i]) & (np.minimum(sizes, sizes[i]) >= threshold * np.maximum(sizes, sizes[i]) - 0.5)
+        if not fits.any():
+            continue
+        own = code[starts[i]:starts[i] + sizes[i]]
+        mine[own] = True
+        common = np.add.reduceat(mine[code], starts, dtype=np.int64)
+        mine[own] = False
+        near = np.flatnonzero(fits & (common / (sizes + sizes[i] - common) >= threshold))
+        joined, first = np.unique(classes[near], return_index=True)
+        links += [(docs[i], docs[j]) for j in near[first]]
+        classes[np.isin(classes, joined)] = classes[i]
+    return links
+
+
+def remaining_links(groups: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) between texts of different classes that share a group.
+
+    ``groups`` has leader, doc, size, class and other (not of the leader's class).  Each text
+    of another class is held against all texts of the group.  Groups are cut into blocks of
+    bounded rows and shingles, so that none is gathered in one task.
+    """
+    def blocks(rows: Column) -> Column:
+        return F.greatest(F.ceil(F.count_if(rows) / BLOCK), F.ceil(F.sum(F.when(rows, F.col("size"))) / BLOCK_SHINGLES))
+
+    cut = groups.groupBy("leader").agg(blocks(F.col("other")).alias("queries"), blocks(F.lit(True)).alias("members"),
+                                       F.count(F.lit(1)).alias("n")).where("queries > 0 and n > 1").drop("n")
+    number = F.xxhash64("doc")
+    query, member = F.pmod(number, "queries"), F.pmod(number, "members")
 
-    def side(rows: DataFrame, own: str, every: str, query: bool) -> DataFrame:
-        return rows.withColumn(own, F.pmod(F.xxhash64("doc"), own)).withColumn(
-            every, F.explode(F.sequence(F.lit(0), F.col(every) - 1))).select(
-                "leader", "queries", "members", "doc", "class", "registers", F.lit(query).alias("query"))
+    def cells(count: str, cell: Callable[[Column], Column]) -> Column:
+        return F.transform(F.sequence(F.lit(0).cast("long"), F.col(count) - 1), cell)
+
+    asked = cells("members", lambda m: F.struct(query.alias("q"), m.alias("m")))
+    held = cells("queries", lambda q: F.struct(q.alias("q"), member.alias("m")))
+    dealt = stored(groups.join(cut, "leader"), "open-groups").join(sets, "doc").select(
+        "leader", "doc", "class", "shingles", "other", query.alias("own"),
+        F.explode(F.when(F.col("other"), F.array_union(asked, held)).otherwise(held)).alias("cell")) \
+        .select("leader", "cell.*", "doc", "class", "shingles", (F.col("other") & (F.col("own") == F.col("cell.q"))).alias("query"))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        query, member = rows[rows["query"]], rows[~rows["query"]]
-        left, right = (np.frombuffer(b"".join(x["registers"]), "<u4").reshape(len(x), -1) for x in (query, member))
-        found = [(right == row).mean(axis=1) >= bar for row in left]
-        i, j = np.nonzero(np.array(found).reshape(len(left), len(right)))
-        differ = query["class"].to_numpy()[i] != member["class"].to_numpy()[j]
-        return pd.DataFrame({"a": query["doc"].to_numpy()[i[differ]], "b": member["doc"].to_numpy()[j[differ]]})
-
-    both = side(dealt.where("other"), "queries", "members", True).unionByName(side(dealt, "members", "queries", False))
+        links = joining_links(rows["doc"].to_numpy(), rows["class"].to_numpy(), rows["query"].to_numpy(),
+                              list(rows["shingles"]), threshold)
+        return pd.DataFrame(links, columns=["a", "b"])
+
     kind = groups.schema["doc"].dataType.simpleString()
-    return both.groupBy("leader", "queries", "members").applyInPandas(compare, f"a {kind}, b {kind}")
+    return dealt.groupBy("leader", "q", "m").applyInPandas(compare, f"a {kind}, b {kind}")
 
 
-def linked_classes(sketched: DataFrame, threshold: float) -> DataFrame:
+def linked_classes(texts: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     """Classes (node, component) of the different texts, each named by its smallest doc_id.
 
-    In every bucket, all texts are compared with one leader, the text that meets most others
-    in its buckets, as an original does among its copies.  That ties most buckets into one
-    class.  In the others, only pairs of different classes can add something: small groups
-    compare them all, large ones those that agree in enough registers.
+    ``texts`` has doc, size and bands of every different text of ``docs``.  In every bucket,
+    all texts are compared with one leader, the text that meets most others in its buckets, as
+    an original does among its copies.  That ties most buckets into one class.  In the others,
+    only links between different classes can add something.
     """
-    keyed = sketched.select(F.xxhash64("digest").alias("text"), "doc_id", F.explode("bands").alias("bucket")) \
-        .groupBy("bucket", "text").agg(F.min("doc_id").alias("doc")).select("bucket", "doc")
-    keyed = stored(keyed, "band-keys")
-    sizes = keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    keyed = texts.select("doc", "size", F.explode("bands").alias("bucket"))
+    sizes = stored(keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "bucket-sizes")
     buckets = stored(keyed.join(sizes, "bucket"), "buckets")
-    sets = stored(sketched.select(F.col("doc_id").alias("doc"), "shingles", "registers").join(
-        buckets.select("doc").distinct(), "doc", "left_semi"), "shingle-sets")
+    candidates = stored(buckets.select(F.col("doc").alias("doc_id")).distinct(), "candidates")
+    sets = stored(shingle_sets(docs.join(candidates, "doc_id", "left_semi")), "shingle-sets")
     met = buckets.groupBy("doc").agg(F.sum("n").alias("met"))
     leaders = buckets.join(met, "doc").groupBy("bucket").agg(
         F.max_by("doc", F.struct("met", F.xxhash64("doc"))).alias("leader"))
-    groups = stored(buckets.join(leaders, "bucket").where("doc != leader").select("leader", "doc").distinct(), "groups")
-    near = F.col("similarity") >= threshold
-    links = stored(similarities(groups.select(F.col("leader").alias("a"), F.col("doc").alias("b")), sets)
-                   .where(near).select("a", "b"), "links")
+    groups = stored(buckets.join(leaders, "bucket").where("doc != leader").select("leader", "doc", "size").distinct(), "groups")
+    links = stored(leader_links(groups, sets, threshold), "links")
     classes = stored(connected_components(links, "a", "b"), "classes")
 
+    own = F.coalesce("class", "doc")
     groups = groups.join(classes.select(F.col("node").alias("doc"), F.col("component").alias("class")), "doc", "left") \
         .join(classes.select(F.col("node").alias("leader"), F.col("component").alias("first")), "leader", "left") \
-        .select("leader", "doc", F.coalesce("class", "doc").alias("class"),
-                (F.coalesce("class", "doc") != F.coalesce("first", "leader")).alias("other"))
-    open_groups = groups.groupBy("leader").agg(F.count(F.lit(1)).alias("n"), F.max("other").alias("open")) \
-        .where("open and n > 1").select("leader", "n")
-    groups = stored(groups.join(open_groups, "leader"), "open-groups")
-    small = groups.where(F.col("n") <= PAIRWISE).groupBy("leader").agg(
-        F.array_sort(F.collect_list(F.struct("doc", "class"))).alias("d"))
-    pairs = small.select("d", F.posexplode("d").alias("i", "x")) \
-        .select("x", F.explode(F.slice("d", F.col("i") + 2, F.size("d"))).alias("y")) \
-        .where("x.class != y.class").select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"))
-    large = groups.where(F.col("n") > PAIRWISE).join(sets.select("doc", "registers"), "doc")
-    more = stored(similarities(pairs.unionByName(likely_pairs(large, threshold)), sets).where(near).select("a", "b"), "more-links")
+        .select("leader", "doc", "size", own.alias("class"), (own != F.coalesce("first", "leader")).alias("other"))
+    more = stored(remaining_links(stored(groups, "group-classes"), sets, threshold), "more-links")
     return classes if more.isEmpty() else connected_components(links.unionByName(more), "a", "b")
 
 
@@ -201,15 +234,18 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Class of every document: those linked, directly or through others, share one.
 
     Input: doc_id, text; other columns are ignored.  Output: doc_id and class_id, the
-    smallest doc_id of the class.  Equal texts are always in one class.  A null text is alone in its class, a text without words is
-    with its equals only.  Rows that share an id count as one document.
+    smallest doc_id of the class.  Equal texts are always in one class.  A null text is alone
+    in its class, a text without words is with its equals only.  Rows that share an id count
+    as one document.
     """
-    sketched = stored(sketches(docs.select("doc_id", "text")), "sketches")
-    classes = linked_classes(sketched, threshold).select(F.col("node").alias("first"), "component")
-    texts = sketched.groupBy("digest").agg(F.min("doc_id").alias("first")).where("digest is not null") \
-        .join(classes, "first", "left")
-    return sketched.select("doc_id", "digest").join(texts, "digest", "left").select(
-        "doc_id", F.coalesce("component", "first", "doc_id").alias("class_id"))
+    docs = docs.select("doc_id", "text")
+    sketched = stored(sketches(docs), "sketches")
+    texts = stored(sketched.where("digest is not null").groupBy("digest").agg(
+        F.min("doc_id").alias("doc"), F.first("size").alias("size"), F.first("bands").alias("bands")), "texts")
+    classes = linked_classes(texts, docs, threshold).select(F.col("node").alias("doc"), "component")
+    named = texts.select("digest", "doc").join(classes, "doc", "left")
+    return sketched.select("doc_id", "digest").join(named, "digest", "left").select(
+        "doc_id", F.coalesce("component", "doc", "doc_id").alias("class_id"))
 
 
 def without_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
