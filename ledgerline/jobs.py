@@ -977,9 +977,9 @@ def stream_late_row_monitor(spark: SparkSession, root: str, lateness_days: int =
 def incremental_bronze_lines(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF,
                              days_per_batch: int = 183, folder: str | None = None) -> DataFrame:
     """Merge header and line rows into a stored bronze line table in load-date
-    batches, resuming after the last finished batch."""
+    batches; only load dates that are new or have changed since the last run."""
     w = _w(spark, root, as_of)
-    folder = folder or work_folder(spark, "incremental_bronze_lines", root, w.as_of, days_per_batch)
+    folder = folder or work_folder(spark, "incremental_bronze_lines", root, w.as_of)
     return run_incremental_load(spark, w.sources.header, w.sources.detail, folder, w.as_of,
                                 days_per_batch) \
         .select(*bronze.BRONZE_LINE_COLUMNS)

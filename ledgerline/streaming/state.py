@@ -1,16 +1,19 @@
-"""Versioned snapshot tables for streaming upserts without a table format.
-
-Each micro-batch writes full snapshots of the tables it maintains under
-``<folder>/<table>/v=<epoch>`` and then a commit marker ``_commits/<epoch>``.
-A batch always starts from the newest *committed* epoch below its own, so a
-batch replayed after a stop (Structured Streaming replays the same epoch id
-with the same input) rebuilds exactly the same snapshot: writes are
-idempotent and nothing is counted twice.  Readers take the newest committed
-epoch.  Old snapshots are kept; retention is left to the operator.
+"""Versioned snapshot tables for upserts without a table format.
+
+Each batch writes full snapshots of the tables it maintains under
+``<folder>/<table>/v=<version>`` and then a commit marker ``_commits/<version>``.
+A version is the batch's number and a mark of the attempt, so an attempt never
+touches the files of another.  A batch starts from the newest *committed*
+version of an earlier number, so a batch replayed after a stop (Structured
+Streaming replays the same number with the same input) builds the same snapshot
+again and nothing is counted twice.  Readers take the newest committed version.
+Old snapshots are kept; retention is left to the operator.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -24,31 +27,40 @@ class SnapshotStore:
         self._fs = self._Path(self.folder).getFileSystem(
             spark.sparkContext._jsc.hadoopConfiguration())
 
-    def committed_epochs(self) -> list[int]:
+    def committed(self) -> list[tuple[int, str]]:
+        """Number and name of every committed version, ascending."""
         marker_dir = self._Path(f"{self.folder}/_commits")
         if not self._fs.exists(marker_dir):
             return []
-        return sorted(int(s.getPath().getName()) for s in self._fs.listStatus(marker_dir)
-                      if s.getPath().getName().isdigit())
+        names = [s.getPath().getName() for s in self._fs.listStatus(marker_dir)]
+        return sorted((int(n.partition("-")[0]), n) for n in names if n.partition("-")[0].isdigit())
 
-    def base_epoch(self, epoch: int) -> int | None:
-        """Newest committed epoch strictly below ``epoch``."""
-        below = [e for e in self.committed_epochs() if e < epoch]
+    def base_version(self, number: int) -> str | None:
+        """Newest committed version of a batch before ``number``."""
+        below = [name for n, name in self.committed() if n < number]
         return below[-1] if below else None
 
-    def latest_epoch(self) -> int | None:
-        epochs = self.committed_epochs()
-        return epochs[-1] if epochs else None
+    def latest_version(self) -> str | None:
+        versions = self.committed()
+        return versions[-1][1] if versions else None
+
+    def next_number(self) -> int:
+        versions = self.committed()
+        return versions[-1][0] + 1 if versions else 0
+
+    @staticmethod
+    def new_version(number: int) -> str:
+        return f"{number}-{uuid.uuid4().hex[:12]}"
 
-    def read(self, table: str, epoch: int | None, schema: StructType) -> DataFrame:
-        if epoch is None:
+    def read(self, table: str, version: str | None, schema: StructType) -> DataFrame:
+        if version is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}/v={epoch}")
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}/v={version}")
 
-    def write(self, table: str, epoch: int, df: DataFrame) -> DataFrame:
-        path = f"{self.folder}/{table}/v={epoch}"
-        df.write.mode("overwrite").parquet(path)
+    def write(self, table: str, version: str, df: DataFrame) -> DataFrame:
+        path = f"{self.folder}/{table}/v={version}"
+        df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def commit(self, epoch: int) -> None:
-        self._fs.create(self._Path(f"{self.folder}/_commits/{epoch}"), True).close()
+    def commit(self, version: str) -> None:
+        self._fs.create(self._Path(f"{self.folder}/_commits/{version}"), False).close()

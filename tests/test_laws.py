@@ -3,6 +3,7 @@ churn model's quality bar on the next one)."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from ledgerline import jobs
 from ledgerline.plans import bronze
 from ledgerline.plans.warehouse import Warehouse
+from ledgerline.sources.readers import load_sources
+from ledgerline.streaming.incremental import incremental_bronze_lines as run_incremental_load
 
 
 def total(df, col):
@@ -131,6 +134,41 @@ def test_streams_match_batch_jobs(spark, sf0001, name):
     assert stream.exceptAll(batch).count() == 0 and batch.exceptAll(stream).count() == 0
 
 
+def test_incremental_load_applies_new_and_late_rows(spark, sf0001):
+    """Rows arrive in three steps, the last ones for old dates; runs stop early and change their batches."""
+    sources = load_sources(spark, sf0001)
+    folder, as_of = tempfile.mkdtemp(prefix="incremental-"), dt.datetime(2023, 7, 15)
+
+    def load(rows, **options):
+        return run_incremental_load(spark, sources.header.where(rows), sources.detail.where(rows), folder, as_of, **options)
+
+    late = F.col("SalesOrderID") % 7 == 0
+    load((F.col("ModifiedDate") < "2022-01-01") & ~late, days_per_batch=400)
+    load(~late, days_per_batch=300, stop_after=1)
+    load(~late, days_per_batch=1000)
+    stored = load(F.lit(True), days_per_batch=2000)
+    batch = jobs.bronze_sales_orders(spark, sf0001, as_of).select(*stored.columns)
+    assert stored.count() == batch.count() > 0
+    assert stored.exceptAll(batch).count() == 0
+    again = load(F.lit(True))
+    assert again.inputFiles() == stored.inputFiles()
+
+
+def test_stream_reads_part_files_and_later_additions(spark, sf0001):
+    root, folder = tempfile.mkdtemp(prefix="parts-"), tempfile.mkdtemp(prefix="stream-")
+    sources = load_sources(spark, sf0001)
+    first = F.col("SalesOrderID") % 2 == 0
+    for name, rows in (("", first), ("-later", ~first)):
+        for table, df in (("sales_order_header", sources.header), ("sales_order_detail", sources.detail)):
+            df.where(rows).repartition(3).write.parquet(f"{root}/{table}{name}.parquet")
+        stream = jobs.stream_bronze_order_lines(spark, root, folder=folder)
+        batch = jobs.bronze_sales_orders(spark, sf0001).select(*stream.columns)
+        if not name:
+            batch = batch.where("sales_order_id % 2 = 0")
+        assert stream.count() == batch.count() > 0
+        assert stream.exceptAll(batch).count() == 0
+
+
 def test_churn_model_ranks_held_out_customers(spark, sf001):
     scored = jobs.churn_propensity_model(spark, sf001)
     assert scored.where("churn_probability < 0 or churn_probability > 1").count() == 0
