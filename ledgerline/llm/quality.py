@@ -2,9 +2,11 @@
 
 Spark counts the words of all documents by language, and from the distinct words their
 character n-grams.  Modified Kneser-Ney smoothing turns the counts into probabilities.
-The model is kept as sorted arrays of hashes beside log probabilities, small enough for
-every task.  A document whose perplexity lies far above its language's usual range reads
-like noise, one far below like a template; both are rejected.
+The frequent n-grams go to every task as sorted arrays of hashes beside log probabilities;
+the documents' other n-grams are joined to the stored model.  So every n-gram of every
+document counts, and no task holds more than a fixed part of the model.  A document whose
+perplexity lies far above its language's usual range reads like noise, one far below like a
+template; both are rejected.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,9 +28,9 @@ from .words import BLANK
 ORDER = 5
 #: Marks before and after each word.
 START, END = "\x02", "\x03"
-#: The model keeps at most about so many n-grams of each length, the most frequent ones; the
-#: others are estimated from shorter ones.  At 12 bytes each, this bounds what tasks receive.
-MOST_GRAMS = 4_000_000
+#: Tasks receive at most so many n-grams, the most frequent ones, at 16 bytes each.  The result
+#: does not depend on it: the values of all others are joined.
+SHARED_GRAMS = 4_000_000
 #: A language's range of log perplexity: its quartiles, widened by so many times their distance,
 #: and at least by so much.  Good texts that quote another language stay within it.
 WIDER = 3.0
@@ -64,11 +67,11 @@ def _discounts(grams: DataFrame) -> DataFrame:
     return n.select("l", *[discount(i) for i in (1, 2, 3)])
 
 
-def kneser_ney(highest: DataFrame) -> tuple[list[DataFrame], list[DataFrame]]:
-    """Log probabilities (lang, gram, value) and back-off weights of contexts, for lengths 1 to ORDER.
+def kneser_ney(highest: DataFrame) -> DataFrame:
+    """lang, gram, c, value: the log probability of each counted n-gram's last sign after the others.
 
-    Shorter n-grams count by the number of different signs before them, save at the start
-    of a word, where nothing else can stand before.
+    Shorter n-grams smooth the longer ones.  They count by the number of different signs before
+    them, save at the start of a word, where nothing else can stand before.
     """
     counts = [highest]
     for n in range(ORDER - 1, 0, -1):
@@ -77,7 +80,6 @@ def kneser_ney(highest: DataFrame) -> tuple[list[DataFrame], list[DataFrame]]:
             F.when(F.first(gram).startswith(START), F.sum("c")).otherwise(F.count(F.lit(1))).alias("c")))
     signs = counts[-1].groupBy(F.col("lang").alias("l")).agg((1 / (F.count(F.lit(1)) + 1)).alias("p"))
     shorter = signs.withColumn("shorter", F.lit(""))
-    values, weights = [], []
     for n, grams in enumerate(reversed(counts), start=1):
         context = Window.partitionBy("lang", "context")
         c = F.col("c")
@@ -88,79 +90,63 @@ def kneser_ney(highest: DataFrame) -> tuple[list[DataFrame], list[DataFrame]]:
         table = table.withColumn("weight", 1 - F.sum("kept").over(context) / F.col("total")) \
             .withColumn("shorter", F.substring("gram", 2, n - 1))
         table = table.join(shorter.withColumnRenamed("shorter", "s"), (F.col("lang") == F.col("l")) & (F.col("shorter") == F.col("s"))) \
-            .select("lang", "gram", "context", "weight", "c", (F.col("kept") / F.col("total") + F.col("weight") * F.col("p")).alias("p"))
+            .select("lang", "gram", "c", (F.col("kept") / F.col("total") + F.col("weight") * F.col("p")).alias("p"))
         table = stored(table, f"grams-{n}")
-        values.append(table.select("lang", "gram", F.log("p").alias("value"), "c"))
-        weights.append(table.groupBy("lang", F.col("context").alias("gram")).agg(
-            F.log(F.first("weight")).alias("value"), F.sum("c").alias("c")))
         shorter = table.select(F.col("lang").alias("l"), F.col("gram").alias("shorter"), "p")
-    return values, weights
+    return table.select("lang", "gram", "c", F.log("p").alias("value"))
 
 
 class Model:
-    """N-gram values in arrays sorted by hash; one for probabilities, one for back-off weights."""
-
-    def __init__(self, values: list[pa.Table], weights: list[pa.Table]):
-        languages = sorted({x for t in values for x in t["lang"].unique().to_pylist()})
-        self.language = {name: i for i, name in enumerate(languages)}
-        self.values, self.weights = self._sorted(values), self._sorted(weights)
-
-    def _sorted(self, tables: list[pa.Table]) -> tuple[np.ndarray, np.ndarray]:
-        keys, numbers = [], []
-        for n, table in enumerate(tables):
-            width = len(table["gram"][0].as_py()) if table.num_rows else n
-            signs = np.frombuffer("".join(table["gram"].to_pylist()).encode("utf-32-le"), "<u4").reshape(table.num_rows, width)
-            own = np.array([self.language[x] for x in table["lang"].to_pylist()], dtype=np.uint64)
-            keys.append(self.key(own, signs))
-            numbers.append(table["value"].to_numpy().astype(np.float32))
-        key, number = np.concatenate(keys), np.concatenate(numbers)
-        order = np.argsort(key)
-        return key[order], number[order]
+    """Log probabilities of n-grams (lang, gram, value), in an array sorted by the n-grams' hashes."""
+
+    def __init__(self, grams: pa.Table):
+        self.language = {name: i for i, name in enumerate(sorted(grams["lang"].unique().to_pylist()))}
+        signs = np.frombuffer("".join(grams["gram"].to_pylist()).encode("utf-32-le"), "<u4").reshape(-1, ORDER)
+        own = np.array([self.language[x] for x in grams["lang"].to_pylist()], dtype=np.uint64)
+        keys = self.key(own, signs)
+        order = np.argsort(keys)
+        self.keys, self.values = keys[order], grams["value"].to_numpy()[order]
 
     @staticmethod
     def key(language: np.ndarray, signs: np.ndarray) -> np.ndarray:
-        value = mixed(language + np.uint64(signs.shape[1] << 32))
+        value = mixed(language)
         for i in range(signs.shape[1]):
             value = mixed(value * np.uint64(31) + signs[:, i])
         return value
 
-    @staticmethod
-    def find(table: tuple[np.ndarray, np.ndarray], key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(np.searchsorted(table[0], key), len(table[0]) - 1)
-        return table[0][at] == key, table[1][at]
-
-    def score(self, language: str, words: list[str]) -> np.ndarray:
-        """Log probability of each word."""
+    def score(self, language: str, words: list[str]) -> tuple[np.ndarray, dict[str, list[str]]]:
+        """Log probability of each word, without the n-grams that the model lacks; these, by word."""
+        marked = [START * (ORDER - 1) + w + END for w in words]
         n = np.array([len(w) + 1 for w in words])
-        text = np.frombuffer("".join([START * (ORDER - 1) + w + END for w in words]).encode("utf-32-le"), "<u4")
+        text = np.frombuffer("".join(marked).encode("utf-32-le"), "<u4")
         word = np.repeat(np.arange(len(words)), n)
-        at = np.arange(len(word)) + (word + 1) * (ORDER - 1)
-        own = np.full(len(word), self.language[language], dtype=np.uint64)
-        total = np.zeros(len(word))
-        left = np.arange(len(word))
-        for length in range(ORDER, 0, -1):
-            signs = text[at[left, None] + np.arange(1 - length, 1)]
-            known, value = self.find(self.values, self.key(own[left], signs))
-            total[left[known]] += value[known]
-            left, signs = left[~known], signs[~known]
-            known, value = self.find(self.weights, self.key(own[left], signs[:, :-1]))
-            total[left[known]] += value[known]
-        total[left] -= np.log(len(self.language) + 1e5)  # a sign that never occurred
-        return np.bincount(word, total, len(words))
-
-
-def language_model(docs: DataFrame) -> Model:
-    """Model of all documents; lang must not be null."""
-    values, weights = kneser_ney(stored(gram_counts(docs), "gram-counts"))
-
-    def gathered(table: DataFrame) -> pa.Table:
-        n = table.count()
-        if n > MOST_GRAMS:
-            least = table.agg(F.percentile_approx("c", 1 - MOST_GRAMS / n, 10000)).first()[0]
-            table = table.where(F.col("c") > least)
-        return table.select("lang", "gram", "value").toArrow()
-
-    return Model([gathered(t) for t in values], [gathered(t) for t in weights])
+        first = np.arange(len(word)) + word * (ORDER - 1)
+        own = np.full(len(word), self.language.get(language, len(self.language)), dtype=np.uint64)
+        keys = self.key(own, text[first[:, None] + np.arange(ORDER)])
+        at = np.searchsorted(self.keys, keys)
+        known = np.zeros(len(word), dtype=bool)
+        inside = at < len(self.keys)
+        known[inside] = self.keys[at[inside]] == keys[inside]
+        missing: dict[str, list[str]] = defaultdict(list)
+        begins = np.cumsum(n) - n
+        for i in np.flatnonzero(~known):
+            w, start = word[i], i - begins[word[i]]
+            missing[words[w]].append(marked[w][start:start + ORDER])
+        return np.bincount(word[known], self.values[at[known]], len(words)), missing
+
+
+def language_model(docs: DataFrame) -> tuple[Model, DataFrame]:
+    """Model of all documents: its frequent n-grams in arrays, and the table of all others.
+
+    lang must not be null.
+    """
+    grams = kneser_ney(stored(gram_counts(docs), "gram-counts"))
+    n, rare = grams.count(), 0
+    if n > SHARED_GRAMS:
+        rare = grams.agg(F.percentile_approx("c", 1 - SHARED_GRAMS / n, 10000)).first()[0]
+        while grams.where(F.col("c") > rare).count() > SHARED_GRAMS:  # the percentile is approximate
+            rare += max(1, rare // 100)
+    return Model(grams.where(F.col("c") > rare).select("lang", "gram", "value").toArrow()), grams.where(F.col("c") <= rare)
 
 
 def repeated_words(doc: np.ndarray, word: np.ndarray, docs: int) -> np.ndarray:
@@ -179,21 +165,32 @@ def repeated_words(doc: np.ndarray, word: np.ndarray, docs: int) -> np.ndarray:
 
 
 def measures(docs: DataFrame, model: Model) -> DataFrame:
-    """Counts and log perplexity per sign of every document (doc_id, lang, text)."""
+    """Counts of every document (doc_id, lang, text), and its log probability under the model.
+
+    row numbers the results; missing lists the document's n-grams that the model lacks.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    names = ["doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_perplexity"]
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    schema = (f"doc_id {kind}, lang string, row long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
+              "n_repeat_words long, log_probability double, missing array<string>")
+    names = [part.split()[0] for part in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores: dict[str, dict[str, float]] = defaultdict(dict)
+        unknown: dict[str, dict[str, list[str]]] = defaultdict(dict)
+        row = TaskContext.get().partitionId() << 40
 
         def score(language: str, words: list[str]) -> np.ndarray:
             """Log probability of each word; words met before in this task are looked up."""
             known = scores[language]
             if len(known) > KNOWN_WORDS:
                 known.clear()
+                unknown[language].clear()
             new = [w for w in words if w not in known]
             if new:
-                known.update(zip(new, shared.value.score(language, new).tolist()))
+                values, missing = shared.value.score(language, new)
+                known.update(zip(new, values.tolist()))
+                unknown[language].update(missing)
             return np.array([known[w] for w in words])
 
         for whole in batches:
@@ -206,25 +203,42 @@ def measures(docs: DataFrame, model: Model) -> DataFrame:
                 doc = np.repeat(np.arange(len(n)), n)
                 plain = [w.decode() for w in distinct]
                 chars = np.bincount(doc, np.array([len(w) for w in plain], dtype=float)[word], len(n)) if len(word) else n * 0.0
-                total, signs = np.zeros(len(n)), chars + n  # each word's end is predicted, too
+                total = np.zeros(len(n))
+                missing: list[list[str]] = [[] for _ in texts]
                 language = np.array(batch.column(1).to_pylist(), dtype=object)
                 for name in set(language):
-                    mine = (language == name)[doc]
-                    if mine.any():
+                    mine = np.flatnonzero((language == name)[doc])
+                    if len(mine):
                         own, back = np.unique(word[mine], return_inverse=True)
                         total += np.bincount(doc[mine], score(name, [plain[i] for i in own])[back], len(n))
+                        left = unknown[name]
+                        for i in mine[np.array([plain[i] in left for i in own])[back]]:
+                            missing[doc[i]] += left[plain[word[i]]]
                 lines = [[x for x in t.split(b"\n") if x.strip()] for t in texts]
-                perplexity = np.divide(-total, signs, out=np.full(len(n), np.nan), where=signs > 0)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0), batch.column(1), pa.array(n, pa.int64()), pa.array(chars.astype(np.int64)),
+                    batch.column(0), batch.column(1), pa.array(row + np.arange(len(n))), pa.array(n, pa.int64()),
+                    pa.array(chars.astype(np.int64)),
                     pa.array([len(t) - len(t.translate(None, b"#*$%&|<>")) for t in texts], pa.int64()),
                     pa.array([len(x) - len(set(x)) for x in lines], pa.int64()),
-                    pa.array(repeated_words(doc, word, len(n))), pa.array(perplexity, from_pandas=True)], names=names)
+                    pa.array(repeated_words(doc, word, len(n))), pa.array(total), pa.array(missing, pa.list_(pa.string()))],
+                    names=names)
+                row += len(n)
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "lang", "text").mapInArrow(run, (
-        f"doc_id {kind}, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-        "n_repeat_words long, log_perplexity double"))
+    return docs.select("doc_id", "lang", "text").mapInArrow(run, schema)
+
+
+def with_perplexity(measured: DataFrame, others: DataFrame) -> DataFrame:
+    """``measured`` with log_perplexity per sign, the ends of words included; null without words.
+
+    ``others`` holds the n-grams that the model left out.  None of them is frequent, so no key
+    of the join is hot.
+    """
+    more = measured.select("row", "lang", F.explode("missing").alias("gram")).join(others, ["lang", "gram"]) \
+        .groupBy("row").agg(F.sum("value").alias("more"))
+    signs = F.col("word_chars") + F.col("n_words")
+    total = F.col("log_probability") + F.coalesce("more", F.lit(0.0))
+    return measured.drop("missing").join(more, "row", "left") \
+        .withColumn("log_perplexity", F.round(F.try_divide(-total, signs), 6))  # sums differ in their last digits
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
@@ -237,7 +251,8 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     stay, an empty table gives an empty result.
     """
     rows = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), "text")
-    measured = stored(measures(rows, language_model(rows)), "quality-measures")
+    model, others = language_model(rows)
+    measured = stored(with_perplexity(stored(measures(rows, model), "quality-measures"), others), "perplexities")
     failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     quartiles = F.percentile_approx("log_perplexity", [0.25, 0.75], 10000)
     ranges = measured.where(~failed).groupBy("lang").agg(quartiles.alias("q"))
