@@ -83,12 +83,14 @@ def kneser_ney(highest: DataFrame) -> DataFrame:
     for n, grams in enumerate(reversed(counts), start=1):
         context = Window.partitionBy("lang", "context")
         c = F.col("c")
-        table = grams.join(_discounts(grams), F.col("lang") == F.col("l")).drop("l") \
-            .withColumn("context", F.substring("gram", 1, n - 1)) \
-            .withColumn("total", F.sum("c").over(context)) \
-            .withColumn("kept", c - F.when(c == 1, F.col("d1")).when(c == 2, F.col("d2")).otherwise(F.col("d3")))
-        table = table.withColumn("weight", 1 - F.sum("kept").over(context) / F.col("total")) \
-            .withColumn("shorter", F.substring("gram", 2, n - 1))
+        # the windows come before the join by language, whose partitions would hold a language each
+        table = grams.withColumn("context", F.substring("gram", 1, n - 1)).withColumn("shorter", F.substring("gram", 2, n - 1)) \
+            .select("*", F.sum("c").over(context).alias("total"), F.count_if(c == 1).over(context).alias("once"),
+                    F.count_if(c == 2).over(context).alias("twice"), F.count_if(c > 2).over(context).alias("often"))
+        kept = c - F.when(c == 1, F.col("d1")).when(c == 2, F.col("d2")).otherwise(F.col("d3"))
+        given_up = F.col("d1") * F.col("once") + F.col("d2") * F.col("twice") + F.col("d3") * F.col("often")
+        table = table.join(_discounts(grams), F.col("lang") == F.col("l")).drop("l") \
+            .withColumn("kept", kept).withColumn("weight", given_up / F.col("total"))
         table = table.join(shorter.withColumnRenamed("shorter", "s"), (F.col("lang") == F.col("l")) & (F.col("shorter") == F.col("s"))) \
             .select("lang", "gram", "c", (F.col("kept") / F.col("total") + F.col("weight") * F.col("p")).alias("p"))
         table = stored(table, f"grams-{n}")
