@@ -260,6 +260,7 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     ranges = measured.where(~failed).groupBy("lang").agg(quartiles.alias("q"))
     margin = F.greatest((F.col("q")[1] - F.col("q")[0]) * WIDER, F.lit(LEAST_MARGIN))
     ranges = ranges.select("lang", (F.col("q")[0] - margin).alias("low"), (F.col("q")[1] + margin).alias("high"))
+    ranges = stored(ranges, "perplexity-ranges")  # its known size lets the documents stay where they are
     usual = F.coalesce(F.col("log_perplexity").between(F.col("low"), F.col("high")), F.lit(False))
     return measured.join(ranges, "lang", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
