@@ -1,7 +1,9 @@
 """Quality rules: repetition, length, and perplexity under a model of the corpus itself.
 
-Spark counts the words of all documents by language, and from the distinct words their
-character n-grams.  Modified Kneser-Ney smoothing turns the counts into probabilities.
+The words of plain documents are counted by language, and from the distinct words their
+character n-grams.  Documents that break the other rules or are full of symbols teach the model
+nothing, and neither does an n-gram that a single text has: a text would vouch for itself.
+Modified Kneser-Ney smoothing turns the counts into probabilities, for unseen n-grams too.
 The frequent n-grams go to every task as sorted arrays of hashes beside log probabilities;
 the documents' other n-grams are joined to the stored model.  So every n-gram of every
 document counts, and no task holds more than a fixed part of the model.  A document whose
@@ -23,7 +25,6 @@ from pyspark.sql import functions as F
 
 from ..operators.storage import stored
 from .hashing import mixed
-from .words import BLANK
 
 ORDER = 5
 #: Marks before and after each word.
@@ -32,7 +33,8 @@ START, END = "\x02", "\x03"
 #: does not depend on it: the values of all others are joined.
 SHARED_GRAMS = 4_000_000
 #: A language's range of log perplexity: its quartiles, widened by so many times their distance,
-#: and at least by so much.  Good texts that quote another language stay within it.
+#: and at least by so much.  Most good texts that quote another language stay within it; those that are
+#: largely in another language than their own do not.
 WIDER = 3.0
 LEAST_MARGIN = 0.8
 
@@ -42,17 +44,78 @@ KNOWN_WORDS = 400_000
 
 LEAST_WORDS = 50
 MOST_REPEATED = 0.5
+SYMBOLS = b"#*$%&|<>"
+#: The model learns from documents with at most so many symbols per word.
+MOST_SYMBOLS = 0.1
+
+
+def split_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words per text; for each word its text and its place among the distinct words; and these."""
+    split = [t.split() for t in texts]  # of bytes: at ASCII white space alone
+    n = np.array([len(w) for w in split])
+    word, distinct = pd.factorize(np.array([w for ws in split for w in ws], dtype=object))
+    return n, np.repeat(np.arange(len(n)), n), word, distinct
+
+
+def symbols(texts: list[bytes]) -> np.ndarray:
+    return np.array([len(t) - len(t.translate(None, SYMBOLS)) for t in texts])
+
+
+def word_counts(docs: DataFrame) -> DataFrame:
+    """lang, word, n, c, low, high: occurrences in all documents and in plain ones.
+
+    low and high are the least and the greatest hash of a plain text with the word; they are equal
+    if there is only one, and low is above high if there is none.
+    """
+    none = np.iinfo(np.int64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, DOCS_AT_ONCE):
+                batch = whole.slice(start, DOCS_AT_ONCE)
+                texts = [t or b"" for t in batch.column(1).cast(pa.binary()).to_pylist()]
+                n, doc, word, distinct = split_words(texts)
+                if not len(word):
+                    continue
+                plain = (n >= LEAST_WORDS) & (repeated_words(doc, word, len(n)) <= MOST_REPEATED * n) \
+                    & (symbols(texts) <= MOST_SYMBOLS * n)
+                language, names = pd.factorize(np.array(batch.column(0).to_pylist(), dtype=object))
+                key = language[doc] * len(distinct) + word
+                order = np.argsort(key, kind="stable")
+                first = np.flatnonzero(np.diff(key[order], prepend=-1))
+                text, counts = batch.column(2).to_numpy()[doc][order], plain[doc][order]
+                key = key[order][first]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(names[key // len(distinct)], pa.string()),
+                    pa.array(distinct[key % len(distinct)], pa.binary()).cast(pa.string()),
+                    pa.array(np.diff(first, append=len(order))), pa.array(np.add.reduceat(counts.astype(np.int64), first)),
+                    pa.array(np.minimum.reduceat(np.where(counts, text, none.max), first)),
+                    pa.array(np.maximum.reduceat(np.where(counts, text, none.min), first))],
+                    names=["lang", "word", "n", "c", "low", "high"])
+
+    return docs.select("lang", "text", F.xxhash64("text").alias("hash")) \
+        .mapInArrow(run, "lang string, word string, n long, c long, low long, high long") \
+        .groupBy("lang", "word").agg(*_totals())
+
+
+def _totals() -> list[Column]:
+    """How the columns of ``word_counts`` add up."""
+    return [F.sum("n").alias("n"), F.sum("c").alias("c"), F.min("low").alias("low"), F.max("high").alias("high")]
 
 
 def gram_counts(docs: DataFrame) -> DataFrame:
-    """lang, gram, c: how often each n-gram of length ORDER occurs in the words of the documents."""
-    words = docs.select("lang", F.explode(F.split("text", BLANK)).alias("word")).where("word != ''") \
-        .groupBy("lang", "word").agg(F.count(F.lit(1)).alias("c"))
+    """lang, gram, n, c: the n-grams of length ORDER in the words of the documents.
+
+    n counts all occurrences, c those in plain documents that a reader of one of them finds
+    elsewhere: one less than there are, and none if only one text has the n-gram.
+    """
+    words = word_counts(docs)
     signs = F.split(F.concat(F.lit(START * (ORDER - 1)), F.col("word"), F.lit(END)), "")
     grams = F.transform(F.sequence(F.lit(1), F.size("signs") - (ORDER - 1)),
                         lambda i: F.array_join(F.slice("signs", i, ORDER), ""))
-    return words.withColumn("signs", signs).select("lang", "c", F.explode(grams).alias("gram")) \
-        .groupBy("lang", "gram").agg(F.sum("c").alias("c"))
+    return words.withColumn("signs", signs).select("lang", "n", "c", "low", "high", F.explode(grams).alias("gram")) \
+        .groupBy("lang", "gram").agg(*_totals()) \
+        .select("lang", "gram", "n", F.when(F.col("low") < F.col("high"), F.col("c") - 1).otherwise(0).alias("c"))
 
 
 def _discounts(grams: DataFrame) -> DataFrame:
@@ -68,16 +131,17 @@ def _discounts(grams: DataFrame) -> DataFrame:
 
 
 def kneser_ney(highest: DataFrame) -> DataFrame:
-    """lang, gram, c, value: the log probability of each counted n-gram's last sign after the others.
+    """lang, gram, n, value: the log probability of each n-gram's last sign after the others.
 
     Shorter n-grams smooth the longer ones.  They count by the number of different signs before
-    them, save at the start of a word, where nothing else can stand before.
+    them, save at the start of a word, where nothing else can stand before.  N-grams with a count
+    of 0 get their whole probability from the shorter ones.
     """
     counts = [highest]
     for n in range(ORDER - 1, 0, -1):
         gram = F.substring("gram", 2, n)
         counts.append(counts[-1].groupBy("lang", gram.alias("gram")).agg(
-            F.when(F.first(gram).startswith(START), F.sum("c")).otherwise(F.count(F.lit(1))).alias("c")))
+            F.when(F.first(gram).startswith(START), F.sum("c")).otherwise(F.count_if(F.col("c") > 0)).alias("c")))
     signs = counts[-1].groupBy(F.col("lang").alias("l")).agg((1 / (F.count(F.lit(1)) + 1)).alias("p"))
     shorter = signs.withColumn("shorter", F.lit(""))
     for n, grams in enumerate(reversed(counts), start=1):
@@ -87,15 +151,15 @@ def kneser_ney(highest: DataFrame) -> DataFrame:
         table = grams.withColumn("context", F.substring("gram", 1, n - 1)).withColumn("shorter", F.substring("gram", 2, n - 1)) \
             .select("*", F.sum("c").over(context).alias("total"), F.count_if(c == 1).over(context).alias("once"),
                     F.count_if(c == 2).over(context).alias("twice"), F.count_if(c > 2).over(context).alias("often"))
-        kept = c - F.when(c == 1, F.col("d1")).when(c == 2, F.col("d2")).otherwise(F.col("d3"))
+        kept = c - F.when(c == 0, 0).when(c == 1, F.col("d1")).when(c == 2, F.col("d2")).otherwise(F.col("d3"))
         given_up = F.col("d1") * F.col("once") + F.col("d2") * F.col("twice") + F.col("d3") * F.col("often")
         table = table.join(_discounts(grams), F.col("lang") == F.col("l")).drop("l") \
-            .withColumn("kept", kept).withColumn("weight", given_up / F.col("total"))
+            .withColumn("kept", kept).withColumn("weight", F.coalesce(F.try_divide(given_up, F.col("total")), F.lit(1.0)))
         table = table.join(shorter.withColumnRenamed("shorter", "s"), (F.col("lang") == F.col("l")) & (F.col("shorter") == F.col("s"))) \
-            .select("lang", "gram", "c", (F.col("kept") / F.col("total") + F.col("weight") * F.col("p")).alias("p"))
+            .select(*grams.columns, (F.coalesce(F.try_divide("kept", "total"), F.lit(0.0)) + F.col("weight") * F.col("p")).alias("p"))
         table = stored(table, f"grams-{n}")
         shorter = table.select(F.col("lang").alias("l"), F.col("gram").alias("shorter"), "p")
-    return table.select("lang", "gram", "c", F.log("p").alias("value"))
+    return table.select("lang", "gram", "n", F.log("p").alias("value"))
 
 
 class Model:
@@ -138,17 +202,17 @@ class Model:
 
 
 def language_model(docs: DataFrame) -> tuple[Model, DataFrame]:
-    """Model of all documents: its frequent n-grams in arrays, and the table of all others.
+    """Model of the documents: its frequent n-grams in arrays, and the table of all others.
 
     lang must not be null.
     """
     grams = kneser_ney(stored(gram_counts(docs), "gram-counts"))
     n, rare = grams.count(), 0
     if n > SHARED_GRAMS:
-        rare = grams.agg(F.percentile_approx("c", 1 - SHARED_GRAMS / n, 10000)).first()[0]
-        while grams.where(F.col("c") > rare).count() > SHARED_GRAMS:  # the percentile is approximate
+        rare = grams.agg(F.percentile_approx("n", 1 - SHARED_GRAMS / n, 10000)).first()[0]
+        while grams.where(F.col("n") > rare).count() > SHARED_GRAMS:  # the percentile is approximate
             rare += max(1, rare // 100)
-    return Model(grams.where(F.col("c") > rare).select("lang", "gram", "value").toArrow()), grams.where(F.col("c") <= rare)
+    return Model(grams.where(F.col("n") > rare).select("lang", "gram", "value").toArrow()), grams.where(F.col("n") <= rare)
 
 
 def repeated_words(doc: np.ndarray, word: np.ndarray, docs: int) -> np.ndarray:
@@ -199,10 +263,7 @@ def measures(docs: DataFrame, model: Model) -> DataFrame:
             for start in range(0, whole.num_rows, DOCS_AT_ONCE):
                 batch = whole.slice(start, DOCS_AT_ONCE)
                 texts = [t or b"" for t in batch.column(2).cast(pa.binary()).to_pylist()]
-                split = [t.split() for t in texts]  # of bytes: at ASCII white space alone
-                n = np.array([len(w) for w in split])
-                word, distinct = pd.factorize(np.array([w for ws in split for w in ws], dtype=object))
-                doc = np.repeat(np.arange(len(n)), n)
+                n, doc, word, distinct = split_words(texts)
                 plain = [w.decode() for w in distinct]
                 chars = np.bincount(doc, np.array([len(w) for w in plain], dtype=float)[word], len(n)) if len(word) else n * 0.0
                 total = np.zeros(len(n))
@@ -220,7 +281,7 @@ def measures(docs: DataFrame, model: Model) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0), batch.column(1), pa.array(row + np.arange(len(n))), pa.array(n, pa.int64()),
                     pa.array(chars.astype(np.int64)),
-                    pa.array([len(t) - len(t.translate(None, b"#*$%&|<>")) for t in texts], pa.int64()),
+                    pa.array(symbols(texts), pa.int64()),
                     pa.array([len(x) - len(set(x)) for x in lines], pa.int64()),
                     pa.array(repeated_words(doc, word, len(n))), pa.array(total), pa.array(missing, pa.list_(pa.string()))],
                     names=names)
