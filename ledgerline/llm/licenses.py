@@ -12,8 +12,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Words after "copyright" or "(c)" where a line of running text happens to begin with it.
+RUNNING = (r"(?:and|also|are|disclaimers?|doctrines|holders?|if|including|interest|laws?|licen[cs]es?|like|line|more|notices?|of|on|or|"
+           r"owners?|ownership|patent|permission|resulting|rights?|statements?|the (?:software|library)|then|those|treaty)\b")
 #: A line that only names the holder of the rights.
-COPYRIGHT_LINE = r"^\W*(copyright|\(c\)|©|all rights reserved|alle rechte vorbehalten|tous droits réservés)(\W.*)?$"
+COPYRIGHT_LINE = (rf"^\W*(copyright(?!\W+{RUNNING})|\(c\)(?!\W+(?:the|you|under|representations)\b)|©|"
+                  r"all rights reserved|alle rechte vorbehalten|tous droits réservés)(\W.*)?$")
 #: Spellings that licence guidelines treat as equal: (pattern, replacement), on lower-case words.
 EQUIVALENT = (
     (r"\blicen[cs]e(d|s|e|es|r|rs)?\b", "license$1"),
@@ -28,6 +32,10 @@ EQUIVALENT = (
     (r"\bcreative commons\b", "cc"),
     (r"\bgnu gpl\b", "gnu general public license"),
 )
+#: Those of several words, which a line break can part.
+PARTED = [x for x in EQUIVALENT if " " in x[0]]
+#: A line break inside a paragraph.
+SOFT_BREAK = r"(?<=\S)[ \t]*\r?\n[ \t]*(?=\S)"
 
 
 def canonical_line(line: Column) -> Column:
@@ -45,7 +53,25 @@ def canonical_lines(text: Column) -> Column:
 
 
 def whole_text(lines: Column) -> Column:
-    return F.array_join(F.filter(lines, lambda x: x != ""), " ")
+    """The canonical lines as one text, the same wherever the lines break."""
+    text = F.array_join(F.filter(lines, lambda x: x != ""), " ")
+    for pattern, replacement in PARTED:
+        text = F.regexp_replace(text, pattern, replacement)
+    return text
+
+
+def _known_digests(known: DataFrame) -> DataFrame:
+    """license_id, digest: of each text as it stands, and with every paragraph on one line.
+
+    A paragraph that begins with the holder's name then counts as a copyright line.  Where that
+    leaves out more than a small part of the text, the second form is not used.
+    """
+    plain = whole_text(canonical_lines(F.col("text")))
+    filled = whole_text(canonical_lines(F.regexp_replace("text", SOFT_BREAK, " ")))
+    forms = known.select("license_id", plain.alias("plain"), filled.alias("filled"))
+    form = F.explode(F.array("plain", F.when(F.length("filled") > 0.9 * F.length("plain"), F.col("filled"))))
+    return forms.select("license_id", form.alias("form")).where("form is not null") \
+        .select("license_id", F.sha2("form", 256).alias("digest")).distinct()
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
@@ -69,8 +95,7 @@ def license_matches(docs: DataFrame, known: DataFrame | None = None) -> DataFram
     match nothing, repeated rows count together, an empty table gives an empty result.
     """
     known = known if known is not None else known_licenses(docs.sparkSession)
-    digests = known.select("license_id", F.sha2(whole_text(canonical_lines(F.col("text"))), 256).alias("digest")) \
-        .distinct()
+    digests = _known_digests(known)
     lines = docs.select("doc_id", canonical_lines(F.col("text")).alias("lines"))
     digest = F.transform("lines", lambda x: F.when(x != "", F.sha2(x, 256)))
     # place -1 stands for the whole text
