@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 
 TOKEN = re.compile(
     r"<!--.*?(?:--!?>|\Z)"  # comment
-    r"|<(script|style|noscript|template|textarea|select|svg|iframe|title|object|button)\b.*?(?:</\1\s*>|\Z)"  # no text
+    r"|<svg(?=[\s/>])(?:\"[^\"]*\"|'[^']*'|[^'\">])*(?<=/)>"  # drawing that ends in its own tag
+    r"|<(script|style|noscript|template|textarea|select|svg|iframe|title|object|button)(?=[\s/>]).*?(?:</\1\s*>|\Z)"  # no text
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)(?:>|\Z)"  # tag
     r"|<[!?/][^>]*(?:>|\Z)", re.S | re.I)  # declaration
 
