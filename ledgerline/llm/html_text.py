@@ -37,16 +37,53 @@ HINT = re.compile(
     r"consent|contentinfo|cookies?|copyright|disqus|footer|header|login|masthead|menu|modal|nav\w*|newsletter|notice|"
     r"notification|pager|pagination|popup|promo\w*|recommend\w*|related|replies|reply|respond|search|share|sharing|"
     r"side-?bar|signup|social|sponsor\w*|subscribe|toolbar|widget|warning|alert)(?![a-z])", re.I)
+#: A section's id is often its heading, such as "related-work"; it names furniture only as a whole.
+SECTION_ID = re.compile(r"\bid\s*=\s*(?:\"[^\"]*[-_\s][^\"]*\"|'[^']*[-_\s][^']*'|[^\s\"'>]*[-_][^\s\"'>]*)", re.I)
 TEXT = {"article", "main"}
+#: An article holds the page's text if it has at least this share of the words outside links.
+LEAST_SHARE = 0.25
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "furniture", "article")
 
 
+def hinted(name: str, attributes: str) -> bool:
+    """Whether an element's class, id or role names furniture."""
+    return bool(HINT.search(SECTION_ID.sub("", attributes) if name == "section" else attributes))
+
+
+def wrappers(found: list[tuple], marks: list[bool], cores: list[tuple[str, tuple[int, ...], bool]]) -> set[int]:
+    """Elements that look like furniture but hold the page's text.
+
+    They hold its main element or else its longest article.  In a page without either they are
+    forms and hinted elements (true in ``marks``) with most of the words.  Articles that are named
+    like furniture, such as comments, do not count.  Words in links do not count.
+    """
+    inside, of = [0] * len(marks), [0] * len(cores)
+    for _, words, linked, around, within in found:
+        for i in around:
+            inside[i] += words - linked
+        for i in within:
+            of[i] += words - linked
+    total = sum(b[1] - b[2] for b in found)
+    best = [i for i, c in enumerate(cores) if c[0] == "main" and of[i]]
+    if not best:
+        best = [i for i, c in enumerate(cores) if not c[2] and of[i] and of[i] >= LEAST_SHARE * total]
+    if best:
+        return set(cores[max(best, key=lambda i: of[i])][1])
+    if any(n and not c[1] and not c[2] for n, c in zip(of, cores)):
+        return set()  # a short article with, say, long comments
+    return {i for i, soft in enumerate(marks) if soft and inside[i] > total / 2}
+
+
 def blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
     """Text blocks in page order: text, words, words in links, inside furniture, inside an article."""
     found, pieces, linked = [], [], []
-    stack: list[tuple[str, bool, bool]] = []
+    stack: list[tuple[str, tuple[int, ...], tuple[int, ...]]] = []
+    marks: list[bool] = []
+    cores: list[tuple[str, tuple[int, ...], bool]] = []
     link, at = 0, 0
-    furniture = article = False
+    # numbers of the open elements that look like furniture, and of the open articles
+    furniture: tuple[int, ...] = ()
+    article: tuple[int, ...] = ()
 
     def close() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
@@ -79,13 +116,18 @@ def blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
                 if name == "p" and stack and stack[-1][0] == "p":  # a paragraph ends where the next begins
                     furniture, article = stack.pop()[1:]
                 stack.append((name, furniture, article))
-                article = article or name in TEXT
+                if name in TEXT:
+                    cores.append((name, furniture, hinted(name, m[4])))
+                    article += (len(cores) - 1,)
                 # the heading part of an article belongs to it
-                furniture = furniture or (name in FURNITURE and not (name == "header" and article)) \
-                    or (name not in ("html", "body") and name not in TEXT and bool(HINT.search(m[4])))
+                elif (name in FURNITURE and not (name == "header" and article)) \
+                        or (name not in ("html", "body") and hinted(name, m[4])):
+                    marks.append(name == "form" or name not in FURNITURE)
+                    furniture += (len(marks) - 1,)
     pieces.append(page[at:])
     close()
-    return found
+    lifted = wrappers(found, marks, cores)
+    return [(*b[:3], not lifted.issuperset(b[3]), bool(b[4])) for b in found]
 
 
 def features(found: list[tuple[str, int, int, bool, bool]]) -> np.ndarray:
