@@ -13,3 +13,10 @@ BLANK = r"[\x20\x09-\x0D]+"
 def word_count(text: Column) -> Column:
     """Number of words; 0 for a null text."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def ascii_lower(text: Column) -> Column:
+    """Capitals A-Z made small, all other letters left as they are."""
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    plain = F.octet_length(text) == F.char_length(text)  # the usual case, and much faster
+    return F.when(plain, F.lower(text)).otherwise(F.translate(text, capitals, capitals.lower()))
