@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from .html_text import page_texts
+from .importance import importance_draw
 from .licenses import license_matches
 from .mixing import mixed_sizes
 from .near_duplicates import duplicate_classes
@@ -63,3 +64,8 @@ def document_packing(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return page_texts(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def document_draw(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents drawn by their likeness to the texts of ``benchmark.parquet``."""
+    return importance_draw(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from ledgerline.llm import spelling
@@ -67,5 +68,5 @@ def test_no_words_give_no_rows(spark):
 
 def test_index_finds_errors_before_the_exact_part():
     words = sorted(["abcdef", "abxdef", "bcdef", "aabcdef", "abcdeg", "zabcdef"])
-    _, found = SuffixIndex(words).near(["abcdef"], [3])
+    _, found = SuffixIndex(words).near(["abcdef"], np.array([3]))
     assert [words[i] for i in found] == ["aabcdef", "abxdef", "bcdef", "zabcdef"]
