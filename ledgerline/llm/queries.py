@@ -10,6 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .classifier import held_out_scores
 from .html_text import page_texts
 from .importance import importance_draw
 from .licenses import license_matches
@@ -69,3 +70,8 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_draw(spark: SparkSession, folder: str) -> DataFrame:
     """Documents drawn by their likeness to the texts of ``benchmark.parquet``."""
     return importance_draw(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from two thirds of ``labels.parquet``."""
+    return held_out_scores(_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))

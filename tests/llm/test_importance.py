@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from ledgerline.llm import importance
-from ledgerline.llm.importance import importance_draw
+from ledgerline.llm.importance import feature_buckets, importance_draw
 
 SCHEMA = "doc_id long, text string, rank string, weight int"
 
@@ -46,9 +46,13 @@ def docs() -> list[tuple]:
     return [(i, t, "x", 1) for i, t in enumerate([*texts, None, "", " .,; ", "the " * 5000, "one", "one", "w" * 9000])]
 
 
-@pytest.mark.parametrize("part", [1_000_000, 50])
-def test_draw_matches_plain_version(spark, docs, monkeypatch, part):
-    monkeypatch.setattr(importance, "PART", part)
+def test_long_texts_are_cut_between_words(docs, monkeypatch):
+    whole = [feature_buckets(t or "", 2, 500)[1].tolist() for _, t, *_ in docs]
+    monkeypatch.setattr(importance, "PART", 50)
+    assert [feature_buckets(t or "", 2, 500)[1].tolist() for _, t, *_ in docs] == whole
+
+
+def test_draw_matches_plain_version(spark, docs):
     target = ["Ärger with the new line", None, "x1 x1 x1"]
     rows = importance_draw(spark.createDataFrame(docs, SCHEMA), spark.createDataFrame([(t,) for t in target], "text string"), buckets=500)
     found = {r.doc_id: (r.n_features, r.weight, r.score, r["rank"]) for r in rows.collect()}
