@@ -10,6 +10,7 @@ thresholds or reporting window.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,9 +25,12 @@ from .operators.sequences import session_numbers
 from .operators.tables import check_equality, date_spine, pivot_values, union_relations
 from .plans import analytics, baskets, bronze, customers, daily, models, products, quality, sketches
 from .plans.analytics import late_header_rows
-from .plans.refresh import (check_parents, default_target, ingest_sources as run_ingest, LAYER_TABLES,
-    row_counts, warehouse_refresh as run_refresh)
+from .plans.failed_values import failed_check_values as run_failed_values
+from .plans.quality import CheckSpec
+from .plans.refresh import (check_parents, default_target, ingest_sources as run_ingest, row_counts,
+    warehouse_refresh as run_refresh)
 from .plans.silver import passes_amount_rules
+from .plans.staged import staged_warehouse_run as run_steps
 from .plans.warehouse import DEFAULT_AS_OF, Warehouse
 from .streaming import jobs as streams
 from .streaming.incremental import incremental_bronze_lines as run_incremental_load
@@ -476,14 +480,22 @@ def source_quality_checks(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_
 def quality_check_suite(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """All 91 declared checks over sources and the built models."""
     w = _w(spark, root, as_of)
-    models = {name: getattr(w, name) for _, name in LAYER_TABLES
-              if name not in ("bronze_sales_orders", "silver_sales_orders")}
-    models["bronze_sales_orders"] = w.bronze_lines
-    models["silver_sales_orders"] = w.silver_lines
+    models = w.models()
     return quality.quality_check_suite(w.sources.by_name(), models, check_parents(w, models),
                                        w.as_of, materialize=True)
 
 
+def failed_check_values(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF,
+                        more_checks: Mapping[str, Sequence[CheckSpec]] | None = None) -> DataFrame:
+    """The values behind every failed check of source tables, layers and marts, with row counts.
+
+    ``more_checks`` adds checks by table name; a ``custom`` check takes any SQL condition."""
+    w = _w(spark, root, as_of).with_stored_lines()
+    models = w.models()
+    checks = {table: [*specs, *(more_checks or {}).get(table, ())] for table, specs in quality.ALL_CHECKS.items()}
+    return run_failed_values(w.sources.by_name() | models, checks, check_parents(w, models), w.as_of)
+
+
 def source_freshness(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Age of each source's newest load time, graded pass, warn or error."""
     w = _w(spark, root, as_of)
@@ -513,6 +525,16 @@ def warehouse_refresh(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_O
     return run_refresh(_w(spark, root, as_of), target or default_target(spark))
 
 
+def staged_warehouse_run(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF, start_at: str = "source_freshness",
+                         stop_on_failed_checks: bool = True, target: str | None = None) -> DataFrame:
+    """The daily run step by step: one row per step with its status and the rows it wrote.
+
+    A run that stopped goes on with ``start_at``: freshness, bronze, silver, gold, quality or health
+    checks.  Pass it the same ``target``, which defaults to a folder under the shared checkpoint folder.
+    """
+    return run_steps(_w(spark, root, as_of), target or default_target(spark, "staged-warehouse"), start_at, stop_on_failed_checks)
+
+
 def ingest_sources(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Read the seven extracts with declared schemas, write typed tables (flags as
     0/1) and report load counts per table."""
@@ -526,11 +548,7 @@ def layer_row_counts(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF
     src = [df.agg(F.count(F.lit(1)).cast("long").alias("row_count"))
            .select(F.lit("source").alias("layer"), F.lit(name).alias("table_name"), "row_count")
            for name, df in w.sources.by_name().items()]
-    models = {"bronze_sales_orders": w.bronze_lines, "silver_sales_orders": w.silver_lines}
-    for _, name in LAYER_TABLES:
-        if name not in models:
-            models[name] = getattr(w, name)
-    return union_all(src).unionByName(row_counts(models))
+    return union_all(src).unionByName(row_counts(w.models()))
 
 
 def order_date_range_check(spark: SparkSession, root: str, start_date: dt.date | str = "2019-07-01",

@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.scalar import lit_date, lit_ts
@@ -61,10 +61,12 @@ def accepted_values_violations(df: DataFrame, column: str, values: Sequence[obje
 
 def relationship_violations(child: DataFrame, column: str, parent: DataFrame,
                             field: str) -> DataFrame:
-    """Distinct non-NULL child keys without a parent, with row counts (anti-join)."""
+    """Distinct non-NULL child keys without a parent, with row counts.
+
+    Rows are counted by key before the anti-join, so a key with very many rows is one row there."""
     keys = parent.select(F.col(field).alias(column)).where(F.col(column).isNotNull()).distinct()
-    return child.where(F.col(column).isNotNull()).join(keys, column, "left_anti") \
-        .groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    return child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n")) \
+        .join(keys, column, "left_anti")
 
 
 def positive_violations(df: DataFrame, column: str) -> DataFrame:
@@ -117,10 +119,3 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
-
-
-def custom_check(df: DataFrame, column: str, predicate: Column, message: str) -> DataFrame:
-    """A user-defined grouped check: rows failing ``predicate`` grouped by value,
-    counted and labelled with ``message``."""
-    return df.where(~F.coalesce(predicate, F.lit(False))).groupBy(column).agg(
-        F.count(F.lit(1)).alias("invalid_count")).withColumn("error_message", F.lit(message))

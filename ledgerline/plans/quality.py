@@ -13,7 +13,7 @@ import datetime as dt
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.rules import CUSTOMER_SEGMENTS
@@ -27,7 +27,8 @@ class CheckSpec:
     """One declared check: its kind, column(s) and arguments."""
 
     kind: str  # not_null | unique | unique_combination | accepted_values | relationships |
-    # positive | percentage | no_future_dates | date_range
+    # positive | percentage | no_future_dates | date_range |
+    # custom: args name, valid (an SQL condition that good rows meet) and message
     column: str | tuple[str, ...]
     args: dict = field(default_factory=dict)
 
@@ -35,6 +36,10 @@ class CheckSpec:
     def column_name(self) -> str:
         return ", ".join(self.column) if isinstance(self.column, tuple) else self.column
 
+    @property
+    def check_name(self) -> str:
+        return self.args["name"] if self.kind == "custom" else self.kind
+
 
 def _nn(*cols):
     return [CheckSpec("not_null", c) for c in cols]
@@ -105,35 +110,38 @@ MODEL_CHECKS: dict[str, list[CheckSpec]] = {
     "gold_product_performance": _nn("product_id") + [CheckSpec("unique", "product_id")],
 }
 
+ALL_CHECKS = SOURCE_CHECKS | MODEL_CHECKS
+
 
 GROUPED_KINDS = ("unique", "unique_combination", "accepted_values", "positive", "percentage",
-                 "no_future_dates", "date_range")
+                 "no_future_dates", "date_range", "custom")
 
 
-def _candidate(spec: CheckSpec, as_of: dt.datetime):
-    """(condition, grouping key, minimum rows per key) of one grouped check."""
+def failing_rows(spec: CheckSpec, as_of: dt.datetime) -> tuple[Column, int]:
+    """Which rows may fail a check, and how many of them must share a value to fail."""
     if spec.kind == "unique_combination":
-        cols = [F.col(c) for c in spec.column]
-        key = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
-        return F.lit(True), key, 2
+        return F.lit(True), 2
+    if spec.kind == "custom":
+        return ~F.coalesce(F.expr(spec.args["valid"]), F.lit(False)), 1
     c = F.col(spec.column)
-    key = c.cast("string")
+    if spec.kind == "not_null":
+        return c.isNull(), 1
     if spec.kind == "unique":
-        return c.isNotNull(), key, 2
+        return c.isNotNull(), 2
     if spec.kind == "accepted_values":
-        return c.isNotNull() & ~c.isin(list(spec.args["values"])), key, 1
+        return c.isNotNull() & ~c.isin(list(spec.args["values"])), 1
     if spec.kind == "positive":
-        return (c <= 0) | c.isNull(), key, 1
+        return (c <= 0) | c.isNull(), 1
     if spec.kind == "percentage":
         lo, hi = spec.args.get("lo", 0), spec.args.get("hi", 100)
-        return (c < lo) | (c > hi) | c.isNull(), key, 1
+        return (c < lo) | (c > hi) | c.isNull(), 1
     if spec.kind == "no_future_dates":
         midnight = lit_ts(dt.datetime(as_of.year, as_of.month, as_of.day))
-        return c.isNotNull() & (c > midnight), key, 1
+        return c.isNotNull() & (c > midnight), 1
     if spec.kind == "date_range":
         lo = F.lit(spec.args["start"]).cast("date").cast("timestamp_ntz")
         hi = F.lit(spec.args["end"]).cast("date").cast("timestamp_ntz")
-        return c.isNotNull() & ((c < lo) | (c > hi)), key, 1
+        return c.isNotNull() & ((c < lo) | (c > hi)), 1
     raise ValueError(f"unknown check kind {spec.kind!r}")
 
 
@@ -145,7 +153,9 @@ def grouped_checks(df: DataFrame, specs: Sequence[CheckSpec], as_of: dt.datetime
     hot value is reduced in parallel), and a second reduces that to failures
     and failed rows per check."""
     spark = df.sparkSession
-    parts = [_candidate(s, as_of) for s in specs]
+    keys = [F.to_json(F.struct(*s.column), {"ignoreNullFields": "false"}) if isinstance(s.column, tuple)
+            else F.col(s.column).cast("string") for s in specs]
+    parts = [(cond, key, need) for key, (cond, need) in zip(keys, [failing_rows(s, as_of) for s in specs])]
     entries = F.filter(F.array(*[
         F.when(cond, F.struct(F.lit(i).alias("c"), key.alias("v")))
         for i, (cond, key, _) in enumerate(parts)]), lambda x: x.isNotNull())
@@ -154,7 +164,7 @@ def grouped_checks(df: DataFrame, specs: Sequence[CheckSpec], as_of: dt.datetime
     minimum = ck_first_match([(F.col("c") == i, need) for i, (_, _, need) in enumerate(parts)], 1)
     per_check = counted.where(F.col("n") >= minimum).groupBy("c").agg(
         F.count(F.lit(1)).alias("failures"), F.sum("n").alias("failed_rows"))
-    names = spark.createDataFrame([(i, s.kind, s.column_name) for i, s in enumerate(specs)],
+    names = spark.createDataFrame([(i, s.check_name, s.column_name) for i, s in enumerate(specs)],
                                   "c int, check_name string, column_name string")
     return names.join(per_check, "c", "left").select(
         "check_name", "column_name",

@@ -13,13 +13,13 @@ every table and a second run with the same inputs writes the same tables.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.checks import union_all
+from ..operators.locks import RunLock
 from ..session import ensure_checkpoint_dir
 from ..sources.readers import flags_as_int
 from ..sources.schemas import SOURCE_TABLES
@@ -39,42 +39,6 @@ def default_target(spark: SparkSession, name: str = "warehouse") -> str:
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}"
 
 
-class RunLock:
-    """One run at a time: an exclusive marker file created atomically through
-    the cluster file system and removed when the run ends.
-
-    A marker older than ``stale_after_hours`` is left over from a run whose
-    driver died; it is taken over so a restart can rebuild the tables."""
-
-    def __init__(self, spark: SparkSession, folder: str, stale_after_hours: float = 6.0):
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_RUNNING")
-        self._fs = self._path.getFileSystem(conf)
-        self._stale_ms = int(stale_after_hours * 3600 * 1000)
-        self._held = False
-
-    def __enter__(self) -> RunLock:
-        if not self._fs.createNewFile(self._path):
-            age = _now_ms() - self._fs.getFileStatus(self._path).getModificationTime()
-            if age < self._stale_ms:
-                raise RuntimeError(f"another run holds {self._path.toString()}")
-            self._fs.delete(self._path, False)
-            if not self._fs.createNewFile(self._path):
-                raise RuntimeError(f"another run holds {self._path.toString()}")
-        self._held = True
-        return self
-
-    def __exit__(self, *exc) -> None:
-        if self._held:
-            self._fs.delete(self._path, False)
-            self._held = False
-
-
-def _now_ms() -> int:
-    return int(dt.datetime.now(dt.timezone.utc).timestamp() * 1000)
-
-
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
                 sort_by: tuple[str, ...] = ()) -> DataFrame:
     """Replace the table at ``path`` and return it read back from storage.
@@ -94,41 +58,59 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
     return df.sparkSession.read.parquet(path)
 
 
-def write_clustered(df: DataFrame, path: str, sort_by: tuple[str, ...],
-                    partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Lay a table out for selective reads: split into folders by
-    ``partition_by`` and sorted by ``sort_by`` inside each file; pass a table
-    that is already range-partitioned on ``sort_by`` for globally ordered files."""
-    return write_table(df, path, partition_by, sort_by)
+def _table_path(target: str, name: str) -> str:
+    return f"{target}/{name.split('_')[0]}/{name}"
+
+
+def read_tables(spark: SparkSession, target: str) -> dict[str, DataFrame]:
+    """The nine tables that earlier runs stored below ``target``."""
+    return {name: spark.read.parquet(_table_path(target, name)) for _, name in LAYER_TABLES}
+
+
+def build_bronze(w: Warehouse, target: str) -> dict[str, DataFrame]:
+    models = {"bronze_sales_orders": w.bronze_lines, "bronze_customers": w.bronze_customers, "bronze_products": w.bronze_products}
+    return {name: write_table(df, _table_path(target, name)) for name, df in models.items()}
+
+
+def build_silver(w: Warehouse, target: str) -> dict[str, DataFrame]:
+    """The silver tables from the stored bronze tables."""
+    def bronze(name: str) -> DataFrame:
+        return w.spark.read.parquet(_table_path(target, f"bronze_{name}"))
+
+    lines = write_table(silver.silver_sales_orders(bronze("sales_orders"), w.as_of), _table_path(target, "silver_sales_orders"),
+                        partition_by=("order_year",), sort_by=("order_date", "sales_order_id", "order_detail_id"))
+    return {
+        "silver_sales_orders": lines,
+        "silver_customers": write_table(customers.silver_customers(bronze("customers"), lines, w.as_of),
+                                        _table_path(target, "silver_customers"), sort_by=("customer_id",)),
+        "silver_products": write_table(products.silver_products(bronze("products"), lines, w.as_of),
+                                       _table_path(target, "silver_products"), sort_by=("product_id",))}
+
+
+def build_gold(w: Warehouse, target: str) -> dict[str, DataFrame]:
+    """The marts from the stored silver tables."""
+    def stored(name: str) -> DataFrame:
+        return w.spark.read.parquet(_table_path(target, f"silver_{name}"))
+
+    return {
+        "gold_sales_summary": write_table(
+            daily.gold_sales_summary(silver.completed_lines(stored("sales_orders")), w.as_of),
+            _table_path(target, "gold_sales_summary"), sort_by=("order_date",)),
+        "gold_customer_metrics": write_table(
+            customers.gold_customer_metrics(stored("customers"), w.as_of),
+            _table_path(target, "gold_customer_metrics"), sort_by=("customer_segment", "lifetime_value")),
+        "gold_product_performance": write_table(
+            products.gold_product_performance(stored("products"), w.as_of),
+            _table_path(target, "gold_product_performance"), sort_by=("category_name", "total_revenue"))}
+
+
+#: Each layer reads the one below from storage, so any of them can be built alone.
+LAYER_BUILDERS = {"bronze": build_bronze, "silver": build_silver, "gold": build_gold}
 
 
 def build_layers(w: Warehouse, target: str) -> dict[str, DataFrame]:
-    """Build and write the nine tables; each layer reads the one below from storage."""
-    out: dict[str, DataFrame] = {}
-    out["bronze_sales_orders"] = write_table(w.bronze_lines, f"{target}/bronze/bronze_sales_orders")
-    out["bronze_customers"] = write_table(w.bronze_customers, f"{target}/bronze/bronze_customers")
-    out["bronze_products"] = write_table(w.bronze_products, f"{target}/bronze/bronze_products")
-    lines = silver.silver_sales_orders(out["bronze_sales_orders"], w.as_of)
-    out["silver_sales_orders"] = write_table(
-        lines, f"{target}/silver/silver_sales_orders", partition_by=("order_year",),
-        sort_by=("order_date", "sales_order_id", "order_detail_id"))
-    s_lines = out["silver_sales_orders"]
-    out["silver_customers"] = write_table(
-        customers.silver_customers(out["bronze_customers"], s_lines, w.as_of),
-        f"{target}/silver/silver_customers", sort_by=("customer_id",))
-    out["silver_products"] = write_table(
-        products.silver_products(out["bronze_products"], s_lines, w.as_of),
-        f"{target}/silver/silver_products", sort_by=("product_id",))
-    out["gold_sales_summary"] = write_table(
-        daily.gold_sales_summary(silver.completed_lines(s_lines), w.as_of),
-        f"{target}/gold/gold_sales_summary", sort_by=("order_date",))
-    out["gold_customer_metrics"] = write_table(
-        customers.gold_customer_metrics(out["silver_customers"], w.as_of),
-        f"{target}/gold/gold_customer_metrics", sort_by=("customer_segment", "lifetime_value"))
-    out["gold_product_performance"] = write_table(
-        products.gold_product_performance(out["silver_products"], w.as_of),
-        f"{target}/gold/gold_product_performance", sort_by=("category_name", "total_revenue"))
-    return out
+    """Build and write the nine tables."""
+    return {name: df for build in LAYER_BUILDERS.values() for name, df in build(w, target).items()}
 
 
 def check_parents(w: Warehouse, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -160,7 +142,7 @@ def warehouse_refresh(w: Warehouse, target: str) -> DataFrame:
     when a source is in error and after the checks when a health check fails.
     """
     spark = w.spark
-    with RunLock(spark, _ensure_folder(spark, target)):
+    with RunLock(spark, ensure_folder(spark, target)):
         sources = w.sources.by_name()
         quality.freshness_gate(quality.source_freshness(sources, w.as_of))
         tables = build_layers(w, target)
@@ -172,7 +154,7 @@ def warehouse_refresh(w: Warehouse, target: str) -> DataFrame:
     return row_counts(tables)
 
 
-def _ensure_folder(spark: SparkSession, folder: str) -> str:
+def ensure_folder(spark: SparkSession, folder: str) -> str:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
@@ -202,9 +184,3 @@ def ingest_sources(spark: SparkSession, sources: Mapping[str, DataFrame], target
             F.col("distinct_rows").cast("long"), F.col("null_keys").cast("long"),
             F.col("distinct_keys").cast("long"), "max_modified_date"))
     return union_all(parts)
-
-
-def run_folder(base: str) -> str:
-    """A fresh folder name for one run under ``base``."""
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return f"{base.rstrip('/')}/run-{stamp}-{uuid.uuid4().hex[:8]}"

@@ -2,7 +2,7 @@
 
 ``Warehouse`` builds each model lazily from the sources and an explicit
 ``as_of`` clock, so a job that needs only the daily mart never plans the
-customer or product models.  Nothing here triggers a Spark action.
+customer or product models.  Only ``with_stored_lines`` triggers Spark actions.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.scalar import to_datetime
+from ..operators.storage import stored
 from ..sources.readers import Sources, load_sources
 from . import bronze, customers, daily, products, silver
 
@@ -94,3 +95,20 @@ class Warehouse:
     @cached_property
     def gold_product_performance(self) -> DataFrame:
         return products.gold_product_performance(self.silver_products, self.as_of)
+
+    # ---- all of them ------------------------------------------------------
+    def models(self) -> dict[str, DataFrame]:
+        """The nine tables of the three layers by name."""
+        return {"bronze_sales_orders": self.bronze_lines, "bronze_customers": self.bronze_customers,
+                "bronze_products": self.bronze_products, "silver_sales_orders": self.silver_lines,
+                "silver_customers": self.silver_customers, "silver_products": self.silver_products,
+                "gold_sales_summary": self.gold_sales_summary, "gold_customer_metrics": self.gold_customer_metrics,
+                "gold_product_performance": self.gold_product_performance}
+
+    def with_stored_lines(self) -> Warehouse:
+        """Store what most models build on, so that a job that reads many of them builds it once."""
+        self.bronze_lines = stored(self.bronze_lines, "bronze-lines")
+        self.silver_lines = stored(self.silver_lines, "silver-lines")
+        self.silver_customers = stored(self.silver_customers, "silver-customers")
+        self.silver_products = stored(self.silver_products, "silver-products")
+        return self
