@@ -107,6 +107,6 @@ def held_out_scores(docs: DataFrame, labels: DataFrame, label: str = "quality",
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 3 == 1
     drawn = labels.where(~held_out & F.col(label).isNotNull()).select("doc_id", F.col(label).alias("_label")) \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
-    model = train_classifier(docs.select("doc_id", "text", *metadata).join(drawn, "doc_id"), "_label", metadata)
+    model = train_classifier(docs.select("doc_id", "text", *metadata).join(F.broadcast(drawn), "doc_id"), "_label", metadata)
     scored = quality_scores(docs.select("doc_id", "text", *metadata), model, metadata)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

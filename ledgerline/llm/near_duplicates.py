@@ -5,6 +5,9 @@ a Poisson process, whose rate is its weight, to random registers; a register kee
 shingle that arrives first.  Two documents agree in a register with the probability
 Jaccard similarity of their shingles.  Documents that agree in a whole band of registers
 are compared exactly, and links at or above the threshold join them into classes.
+
+All shingles of a document weigh the same, however often they repeat, so the similarity that
+finds candidates is the one that the comparison measures.
 """
 
 from __future__ import annotations
@@ -111,8 +114,7 @@ def _per_text(docs: DataFrame, build: Callable[..., list[pa.Array]], schema: str
 def sketches(docs: DataFrame) -> DataFrame:
     """doc_id, digest of the text, number of shingles and band keys of every document."""
     def build(n: int, doc: np.ndarray, shingle: np.ndarray, count: np.ndarray) -> list[pa.Array]:
-        # a phrase that fills a text by repetition counts more than others, but not for the whole text
-        keys = band_keys(signatures(doc, shingle, 1 + np.log(count), n, BANDS * ROWS))
+        keys = band_keys(signatures(doc, shingle, np.ones(len(doc)), n, BANDS * ROWS))
         sizes = np.bincount(doc, minlength=n)
         ends = np.cumsum([0, *np.where(sizes > 0, BANDS, 0)], dtype=np.int32)
         return [pa.array(sizes, pa.int64()), pa.ListArray.from_arrays(ends, keys[sizes > 0].ravel())]
@@ -249,6 +251,18 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 
 def without_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """The documents with one of each class, the one with the smallest doc_id; columns stay."""
-    extra = duplicate_classes(docs, threshold).where("class_id != doc_id").select("doc_id").distinct()
-    return docs.join(stored(extra, "duplicates"), "doc_id", "left_anti").select(*docs.columns)
+    """The documents with one of each class, the one with the smallest doc_id; columns stay.
+
+    Ids need not be unique: rows are told apart by id and text.  Of rows that share both, one is kept,
+    but for rows without a text, which all stay.
+    """
+    key = F.struct("doc_id", F.xxhash64("text").alias("hash"))
+    keyed = docs.select(key.alias("doc_id"), "text")
+    extra = stored(duplicate_classes(keyed, threshold).where("class_id != doc_id").select(F.col("doc_id").alias("_key")).distinct(), "duplicates")
+    left = docs.withColumn("_key", key).join(extra, "_key", "left_anti")
+    repeated = stored(keyed.where("text is not null").groupBy(F.col("doc_id").alias("_key")).agg(F.count(F.lit(1)).alias("n"))
+                      .where("n > 1").select("_key"), "repeated")
+    if not repeated.isEmpty():
+        left = left.join(repeated, "_key", "left_anti").unionByName(
+            left.join(repeated, "_key", "left_semi").dropDuplicates(["_key"]))
+    return left.select(*docs.columns)

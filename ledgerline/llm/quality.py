@@ -329,6 +329,11 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 
 
 def good_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass the quality rules, with their own columns."""
-    rejected = stored(quality_verdicts(docs).where("not kept").select("doc_id").distinct(), "rejected")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    """The documents that pass the quality rules, with their own columns.
+
+    Rows are told apart by id and text, so a bad text takes no other with its id along.
+    """
+    key = F.struct("doc_id", F.xxhash64("text").alias("hash"))
+    verdicts = quality_verdicts(docs.select(key.alias("doc_id"), "lang", "text"))
+    rejected = stored(verdicts.where("not kept").select(F.col("doc_id").alias("_key")).distinct(), "rejected")
+    return docs.withColumn("_key", key).join(rejected, "_key", "left_anti").select(*docs.columns)
