@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 OPEN, SAYS, CLOSE = "<turn>", "<says>", "</turn>\n"
 CONTROL = r"(/?turn>|says>)"
-#: A conversation is handled in runs of so many tokens, so that one without end fills no task.
+#: A conversation is handled in runs of so many tokens, so that one without end fills no task.  A run
+#: starts a new window, which repeats the last turns of the run before as any other does.
 RUN_TOKENS = 1 << 20
 
 
@@ -44,7 +45,8 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 256,
 
     Turns go by their number, null numbers last, then by role and text, so repeated rows
     stay and reruns agree.  Null roles and texts count as empty.  A turn is never cut: one
-    that exceeds the budget has a window of its own, as long as it needs.
+    that exceeds the budget has a window of its own, as long as it needs.  A system turn longer than
+    the room left for new turns leaves each of these a window of its own.
     """
     order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
     rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
@@ -59,6 +61,13 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 256,
             F.sort_array(F.collect_list(F.struct("pos", "role", "text", "upto", "tokens"))).alias("turns"),
             F.first("system", ignorenulls=True).alias("system"))
 
+    def start_of(t: Column) -> Column:
+        return t["upto"] - t["tokens"]
+
+    earlier = F.lag("turns").over(Window.partitionBy("conv_id").orderBy("run"))
+    runs = runs.withColumn("earlier", earlier).withColumn("past", F.coalesce(
+        F.filter("earlier", lambda t: start_of(t) >= start_of(F.col("turns")[0]) - history), F.slice("turns", 1, 0))).drop("earlier")
+
     room = F.lit(budget - history) - F.coalesce("system.upto", F.lit(0))
 
     def place(state: Column, t: Column) -> Column:
@@ -71,13 +80,13 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 256,
     nothing = F.struct(F.lit(0).cast("long").alias("base"), F.array(F.lit(None).cast("int")).alias("starts"))
     cut = runs.withColumn("room", room).withColumn("starts", F.aggregate("turns", nothing, place, lambda s: F.slice(
         s["starts"], 2, F.size(s["starts"]))))
-    spans = cut.select("conv_id", "turns", "system", F.posexplode("starts").alias("n", "first"),
+    spans = cut.select("conv_id", "turns", "past", "system", F.posexplode("starts").alias("n", "first"),
                        F.col("starts").alias("all")).withColumn("stop", F.get("all", F.col("n") + 1))
     base = F.col("turns")[0]["pos"]
     new = F.slice("turns", F.col("first") - base + 1, F.coalesce("stop", F.element_at("turns", -1)["pos"] + 1) - F.col("first"))
     spans = spans.withColumn("new", new)
     start = F.col("new")[0]["upto"] - F.col("new")[0]["tokens"]
-    before = F.filter("turns", lambda t: (t["pos"] < F.col("first")) & (t["upto"] - t["tokens"] >= start - history)
+    before = F.filter(F.concat("past", "turns"), lambda t: (t["pos"] < F.col("first")) & (t["upto"] - t["tokens"] >= start - history)
                       & (F.col("system").isNull() | (t["pos"] > 1)))
     role_text = lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))
     context = F.concat(

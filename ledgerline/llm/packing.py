@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -25,6 +26,8 @@ from pyspark.sql import DataFrame
 
 #: How byte-level vocabularies split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space of this length and more is split off beforehand: the pattern would exhaust its stack.
+BLANKS = re.compile(r"[^\S\x1c-\x1f]{10000,}")
 #: A task packs its documents in blocks of about so many tokens, which bounds its memory.
 BLOCK_TOKENS = 4_000_000
 #: Sequence numbers of a task start at its partition number times this.
@@ -51,6 +54,17 @@ def load_encoding(path: str):
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+def token_ids(encoding, text: str) -> list[int]:
+    """Ids of a text.  Of white space before a word, all but the last sign is one piece, as in the pattern."""
+    ids, at = [], 0
+    for run in BLANKS.finditer(text):
+        stop = run.end() if run.end() == len(text) else run.end() - 1
+        ids += encoding.encode(text[at:run.start()], allowed_special="all")
+        ids += encoding._encode_single_piece(text[run.start():stop])
+        at = stop
+    return ids + encoding.encode(text[at:], allowed_special="all")
+
+
 def closest_multiset(counts: dict[int, int], sizes: list[int], room: int) -> dict[int, int]:
     """Multiset of lengths whose sum comes closest to ``room`` from below.
 
@@ -182,7 +196,7 @@ def packed_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: in
         for batch in batches:
             id_type = batch.schema.field(0).type
             for name, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoding.encode(text.as_py() or "", allowed_special="all")
+                ids = token_ids(encoding, text.as_py() or "")
                 ids.append(end_id)
                 names.append(name)
                 tokens.append(np.array(ids, dtype="<u4"))

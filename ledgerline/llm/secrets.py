@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.storage import stored
@@ -30,7 +30,7 @@ WEAK = (
 ROLE = {"assign": "secret", "hex": "secret", "access": "identifier"} | {w[0]: w[1] for w in WEAK}
 #: Order of kinds at the same start.
 KINDS = ("assign", "access", "hex", *[w[0] for w in WEAK])
-#: Parts belong together within a scope of this many characters; scopes overlap by half.
+#: Parts belong together if they start at most this many characters apart.
 SCOPE = 1000
 
 SPAN = "array<struct<start:int,kind:int,end:int>>"
@@ -87,26 +87,30 @@ def _with_role(found: Column, role: str) -> Column:
 def linked_spans(found: DataFrame) -> DataFrame:
     """Weak candidates of ``found`` (row, certain, weak) that other parts complete: row, linked.
 
-    Parts are joined with the scopes they lie in.  A scope is summed up by the roles that
-    occur in it, so a text full of candidates costs rows in proportion, never pairs.  A
-    weak secret needs an identifier or an endpoint, a weak identifier a secret, and an
-    endpoint both of the others or a certain credential.
+    Each part looks for the nearest parts of every role before and after it, so a text full of
+    candidates costs rows in proportion, never pairs, and only real distances count.  A weak secret
+    needs an identifier or an endpoint, a weak identifier a secret, and an endpoint both of the
+    others or a certain credential.
     """
     everything = F.concat("certain", "weak")
     roles = [_with_role(everything, r).cast("int") for r in ("secret", "identifier", "endpoint")]
     some = found.where((F.size("weak") > 0) & (reduce(lambda a, b: a + b, roles) > 1))
-    parts = some.select("row", F.explode(everything).alias("part"), F.size("certain").alias("n")) \
-        .withColumn("scope", F.explode(F.array(
-            F.floor(F.col("part.start") / (SCOPE // 2)), F.floor(F.col("part.start") / (SCOPE // 2)) - 1)))
-    kind = F.col("part.kind")
+    parts = some.select("row", F.explode(everything).alias("part"))
+    kind, start = F.col("part.kind"), F.col("part.start")
     of = {r: kind.isin([i for i, k in enumerate(KINDS) if ROLE[k] == r]) for r in ("secret", "identifier", "endpoint")}
-    scopes = parts.groupBy("row", "scope").agg(
-        *[F.max(of[r]).alias(r) for r in of], F.max(kind < 3).alias("certain"))
+    order = Window.partitionBy("row").orderBy("part")  # the parts of one text
+    until, since = order.rowsBetween(Window.unboundedPreceding, 0), order.rowsBetween(0, Window.unboundedFollowing)
+
+    def near(condition: Column) -> Column:
+        at = F.when(condition, start)
+        return F.coalesce(start - F.last(at, ignorenulls=True).over(until) <= SCOPE, F.lit(False)) \
+            | F.coalesce(F.first(at, ignorenulls=True).over(since) - start <= SCOPE, F.lit(False))
+
+    around = parts.select("row", "part", *[near(c).alias(r) for r, c in of.items()], near(kind < 3).alias("certain"))
     complete = F.when(of["secret"], F.col("identifier") | F.col("endpoint")) \
         .when(of["identifier"], F.col("secret")) \
         .otherwise((F.col("secret") & F.col("identifier")) | F.col("certain"))
-    return parts.where(kind >= 3).join(scopes, ["row", "scope"]).where(complete) \
-        .groupBy("row").agg(F.array_sort(F.collect_set("part")).alias("linked"))
+    return around.where(complete & (kind >= 3)).groupBy("row").agg(F.array_sort(F.collect_set("part")).alias("linked"))
 
 
 def _scanned(docs: DataFrame) -> DataFrame:
