@@ -23,7 +23,8 @@ from .operators.ranking import (exact_group_quantiles, global_ntile, global_perc
     global_row_number, top_k_per_group)
 from .operators.sequences import session_numbers
 from .operators.tables import check_equality, date_spine, pivot_values, union_relations
-from .plans import analytics, baskets, bronze, customers, daily, models, products, quality, sketches
+from .plans import (analytics, baskets, bronze, clustering, customers, daily, demand, models, products, profile, quality,
+    recommendations, restatement, reviews, sketches)
 from .plans.analytics import late_header_rows
 from .plans.failed_values import failed_check_values as run_failed_values
 from .plans.quality import CheckSpec
@@ -32,6 +33,7 @@ from .plans.refresh import (check_parents, default_target, ingest_sources as run
 from .plans.silver import passes_amount_rules
 from .plans.staged import staged_warehouse_run as run_steps
 from .plans.warehouse import DEFAULT_AS_OF, Warehouse
+from .sources.sinks import publish_view
 from .streaming import jobs as streams
 from .streaming.incremental import incremental_bronze_lines as run_incremental_load
 from .streaming.jobs import work_folder
@@ -56,18 +58,20 @@ def current_order_headers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bronze_sales_orders(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
-    """Bronze order lines: current headers joined to distinct lines, renamed and labelled."""
-    return _w(spark, root, as_of).bronze_lines
+    """Bronze order lines: current headers joined to distinct lines, renamed and labelled.
+
+    Like the other bronze models they are published: later SQL of the session reads them by name."""
+    return publish_view(_w(spark, root, as_of).bronze_lines, "bronze_sales_orders")
 
 
 def bronze_customers(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Every customer with its person's names, display name, type labels."""
-    return _w(spark, root, as_of).bronze_customers
+    return publish_view(_w(spark, root, as_of).bronze_customers, "bronze_customers")
 
 
 def bronze_products(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Valid products with hierarchy names, flag labels, list margin and status."""
-    return _w(spark, root, as_of).bronze_products
+    return publish_view(_w(spark, root, as_of).bronze_products, "bronze_products")
 
 
 def silver_sales_orders(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
@@ -415,7 +419,7 @@ def product_revenue_ranks(spark: SparkSession, root: str) -> DataFrame:
         Window.partitionBy("category_name").orderBy(*order)))
     ranked = global_row_number(in_cat, order, "overall_revenue_rank")
     return ranked.select("product_id", "category_name", "total_revenue",
-                         F.col("revenue_rank_in_category").cast("int"), "overall_revenue_rank")
+                         F.col("revenue_rank_in_category").cast("int"), F.col("overall_revenue_rank").cast("int"))
 
 
 def product_revenue_percentile(spark: SparkSession, root: str) -> DataFrame:
@@ -628,7 +632,7 @@ def header_line_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_invalid_lines(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Distinct detail rows that silver would drop, with the first rule they break.
 
-    With ``target`` the quarantined rows are also written to their own table."""
+    They are written to their own table at ``target``, by default below the shared checkpoint folder."""
     w = _w(spark, root)
     ids = w.headers.select("SalesOrderID").withColumn("_has_header", F.lit(True))
     d = w.sources.detail.select("SalesOrderID", "SalesOrderDetailID", "ProductID", "OrderQty",
@@ -647,10 +651,9 @@ def quarantine_invalid_lines(spark: SparkSession, root: str, target: str | None
     out = joined.withColumn("reason", reason).where(c("reason").isNotNull()).select(
         "SalesOrderID", "SalesOrderDetailID", "ProductID", "OrderQty", "UnitPrice", "LineTotal",
         "reason")
-    if target:
-        out.write.mode("overwrite").parquet(target)
-        return spark.read.parquet(target)
-    return out
+    path = target or default_target(spark, "quarantined-lines")
+    out.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def late_arrival_report(spark: SparkSession, root: str, lateness_days: int = 14) -> DataFrame:
@@ -1001,3 +1004,57 @@ def incremental_bronze_lines(spark: SparkSession, root: str, as_of: AsOf = DEFAU
     return run_incremental_load(spark, w.sources.header, w.sources.detail, folder, w.as_of,
                                 days_per_batch) \
         .select(*bronze.BRONZE_LINE_COLUMNS)
+
+
+# ==========================================================================
+# Reviews, forecasts and recommendations
+# ==========================================================================
+
+def mart_revenue_reconciliation(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Revenue totals between layers, and the lines that each step leaves out."""
+    return reviews.mart_revenue_reconciliation(_w(spark, root, as_of).with_stored_lines().models())
+
+
+def revenue_change_breakdown(spark: SparkSession, root: str, fiscal_year: int = 2023) -> DataFrame:
+    """Each category's revenue change between two fiscal years by volume, price, new and lost products."""
+    w = _w(spark, root)
+    return reviews.revenue_change_breakdown(w.completed_lines, w.bronze_products, fiscal_year)
+
+
+def unshipped_product_demand(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Per product, units that still wait for shipment, overdue ones, and whether safety stock covers them."""
+    w = _w(spark, root, as_of)
+    return reviews.unshipped_product_demand(w.bronze_lines, w.sources.product, w.as_of)
+
+
+def monthly_revenue_restatement(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF, closing_days: int = 5) -> DataFrame:
+    """Each month's completed revenue when its books closed and as it is known now."""
+    w = _w(spark, root, as_of)
+    return restatement.monthly_revenue_restatement(w.sources.header, w.sources.detail, w.as_of, closing_days)
+
+
+def source_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Missing, blank and distinct values, ranges, means and lengths of every source column."""
+    return profile.source_column_profile(_w(spark, root).sources.by_name())
+
+
+def customer_product_recommendations(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF, days: int = 90,
+                                     k: int = 10) -> DataFrame:
+    """The ``k`` products each customer is likeliest to buy next, from purchases until ``days`` before ``as_of``."""
+    w = _w(spark, root, to_datetime(as_of) - dt.timedelta(days=days))
+    return recommendations.customer_product_recommendations(w.silver_lines, w.bronze_products, w.as_of, k)
+
+
+def product_demand_forecast(spark: SparkSession, root: str, first_day: dt.date | str = "2023-06-02", weeks: int = 4) -> DataFrame:
+    """Expected and actual weekly units of every product sold in the year before ``first_day``."""
+    return demand.product_demand_forecast(_w(spark, root).silver_lines, dt.date.fromisoformat(str(first_day)), weeks)
+
+
+def clustered_order_lines(spark: SparkSession, root: str, files: int = 64, target: str | None = None) -> DataFrame:
+    """Store the silver order lines for lookups by customer, product or day, and report each file's ranges."""
+    columns = {"customer_id": F.col("customer_id"), "product_id": F.col("product_id"), "order_date": F.to_date("order_date")}
+    # customers come last, where ranges are narrowest: there are far more of them than products or days
+    numbers = {"product_id": columns["product_id"], "order_date": F.unix_date(columns["order_date"]), "customer_id": columns["customer_id"]}
+    table = clustering.write_clustered(_w(spark, root).silver_lines, target or default_target(spark, "clustered-order-lines"),
+                                       numbers, ["sales_order_id", "order_detail_id"], files)
+    return clustering.file_ranges(table, columns)

@@ -78,7 +78,7 @@ def global_row_number(df: DataFrame, order_by: Sequence[Column], name: str = "ro
         *[F.sum(f"_sum__tot_src_{out}").over(everything).alias(out) for out in totals],
     )
     out = local.join(F.broadcast(offsets), _PART).withColumn(
-        name, (F.col("_offset") + F.col(_LOCAL)).cast("int"))
+        name, F.col("_offset") + F.col(_LOCAL))
     for o in running_sums:
         out = out.withColumn(o, F.coalesce(F.col(f"_offset_{o}"), F.lit(0)) + F.col(f"_local_{o}"))
     if total_name:
