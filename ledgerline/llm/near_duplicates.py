@@ -196,7 +196,8 @@ def remaining_links(groups: DataFrame, sets: DataFrame, threshold: float) -> Dat
         .select("leader", "cell.*", "doc", "class", "shingles", (F.col("other") & (F.col("own") == F.col("cell.q"))).alias("query"))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        links = joining_links(rows["doc"].to_numpy(), rows["class"].to_numpy(), rows["query"].to_numpy(),
+        classes = pd.factorize(rows["class"].astype(str))[0]  # ids may be structs, which have no order here
+        links = joining_links(rows["doc"].to_numpy(), classes, rows["query"].to_numpy(),
                               list(rows["shingles"]), threshold)
         return pd.DataFrame(links, columns=["a", "b"])
 
