@@ -23,7 +23,7 @@ from .operators.ranking import (exact_group_quantiles, global_ntile, global_perc
     global_row_number, top_k_per_group)
 from .operators.sequences import session_numbers
 from .operators.tables import check_equality, date_spine, pivot_values, union_relations
-from .plans import (analytics, baskets, bronze, clustering, customers, daily, demand, models, products, profile, quality,
+from .plans import (analytics, baskets, bronze, clustering, customers, daily, demand, models, order_state, products, profile, quality,
     recommendations, restatement, reviews, sketches)
 from .plans.analytics import late_header_rows
 from .plans.failed_values import failed_check_values as run_failed_values
@@ -49,12 +49,13 @@ def _w(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> Warehouse
 # Current state and layer models
 # ==========================================================================
 
-def current_order_headers(spark: SparkSession, root: str) -> DataFrame:
+def current_order_headers(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """One row per order: the latest header version with every source column and
-    the number of distinct versions seen."""
-    w = _w(spark, root)
-    return bronze.current_headers(w.sources.header, versions=True) \
-        .select(*bronze.HEADER_COLUMNS, "versions")
+    the number of distinct versions seen.
+
+    New versions are merged into the table at ``target``, by default one for ``root`` below the
+    shared checkpoint folder."""
+    return order_state.merge_current_headers(target or work_folder(spark, "current_headers", root), _w(spark, root).sources.header)
 
 
 def bronze_sales_orders(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
@@ -651,7 +652,7 @@ def quarantine_invalid_lines(spark: SparkSession, root: str, target: str | None
     out = joined.withColumn("reason", reason).where(c("reason").isNotNull()).select(
         "SalesOrderID", "SalesOrderDetailID", "ProductID", "OrderQty", "UnitPrice", "LineTotal",
         "reason")
-    path = target or default_target(spark, "quarantined-lines")
+    path = target or work_folder(spark, "quarantined_lines", root)
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -868,9 +869,11 @@ def customer_order_sessions(spark: SparkSession, root: str, gap_days: int = 30)
         F.count(F.lit(1)).alias("orders"), F.sum("TotalDue").alias("total_due"))
 
 
-def order_status_history(spark: SparkSession, root: str) -> DataFrame:
-    """Type-2 history of order versions with validity intervals."""
-    return analytics.order_status_history(_w(spark, root).sources.header)
+def order_status_history(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Type-2 history of order versions with validity intervals.
+
+    New versions are merged into the table at ``target``, as in ``current_order_headers``."""
+    return order_state.merge_history(target or work_folder(spark, "status_history", root), _w(spark, root).sources.header)
 
 
 def product_price_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -1055,6 +1058,6 @@ def clustered_order_lines(spark: SparkSession, root: str, files: int = 64, targe
     columns = {"customer_id": F.col("customer_id"), "product_id": F.col("product_id"), "order_date": F.to_date("order_date")}
     # customers come last, where ranges are narrowest: there are far more of them than products or days
     numbers = {"product_id": columns["product_id"], "order_date": F.unix_date(columns["order_date"]), "customer_id": columns["customer_id"]}
-    table = clustering.write_clustered(_w(spark, root).silver_lines, target or default_target(spark, "clustered-order-lines"),
+    table = clustering.write_clustered(_w(spark, root).silver_lines, target or work_folder(spark, "clustered_order_lines", root),
                                        numbers, ["sales_order_id", "order_detail_id"], files)
     return clustering.file_ranges(table, columns)
