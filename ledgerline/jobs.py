@@ -19,16 +19,19 @@ from .functions import rules
 from .functions.scalar import (count_if, first_match, lit_date, lit_ts, month_name, surrogate_key,
     to_datetime, two_part_name)
 from .operators.checks import date_range_violations, union_all
+from .operators.merges import table_exists
 from .operators.ranking import (exact_group_quantiles, global_ntile, global_percent_rank,
     global_row_number, top_k_per_group)
 from .operators.sequences import session_numbers
+from .operators.storage import new_folder
 from .operators.tables import check_equality, date_spine, pivot_values, union_relations
-from .plans import (analytics, baskets, bronze, clustering, customers, daily, demand, models, order_state, products, profile, quality,
-    recommendations, restatement, reviews, sketches)
+from .plans import (analytics, backfill, baskets, bronze, clustering, customers, daily, demand, drift, models, order_state, paths,
+    products, profile, quality, recommendations, restatement, reviews, shipping_risk, sketches, subset)
 from .plans.analytics import late_header_rows
+from .plans.deployment import deploy_with_rollback as run_deployment
 from .plans.failed_values import failed_check_values as run_failed_values
 from .plans.quality import CheckSpec
-from .plans.refresh import (check_parents, default_target, ingest_sources as run_ingest, row_counts,
+from .plans.refresh import (build_layers, check_parents, default_target, ingest_sources as run_ingest, row_counts,
     warehouse_refresh as run_refresh)
 from .plans.silver import passes_amount_rules
 from .plans.staged import staged_warehouse_run as run_steps
@@ -1061,3 +1064,55 @@ def clustered_order_lines(spark: SparkSession, root: str, files: int = 64, targe
     table = clustering.write_clustered(_w(spark, root).silver_lines, target or work_folder(spark, "clustered_order_lines", root),
                                        numbers, ["sales_order_id", "order_detail_id"], files)
     return clustering.file_ranges(table, columns)
+
+
+# ==========================================================================
+# Operations: deployment, backfill, drift and development data
+# ==========================================================================
+
+def deploy_with_rollback(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF, stored_at: AsOf = "2023-07-01",
+                         target: str | None = None) -> DataFrame:
+    """Rebuild the warehouse at ``target``, and put all its tables back if a check of the new ones fails.
+
+    A target without a warehouse, as is the default, first gets one of the orders loaded before ``stored_at``."""
+    w, target = _w(spark, root, as_of), target or new_folder(spark, "production")
+    if not table_exists(spark, f"{target}/gold"):
+        build_layers(Warehouse(spark, w.sources.orders_loaded_before(to_datetime(stored_at)), w.as_of), target)
+    return run_deployment(w, target)
+
+
+def order_date_backfill(spark: SparkSession, root: str, stored_at: AsOf = "2023-06-15", start_date: dt.date | str = "2023-03-01",
+                        end_date: dt.date | str = "2023-05-31", target: str | None = None) -> DataFrame:
+    """Rebuild the stored completed lines of one period of order dates, and report daily revenue afterwards.
+
+    A target without a table, as is the default, first gets the lines of orders loaded before ``stored_at``."""
+    w, target = _w(spark, root), target or new_folder(spark, "lines-by-day")
+    start, end = (dt.date.fromisoformat(str(d)) for d in (start_date, end_date))
+    if not table_exists(spark, target):
+        earlier = Warehouse(spark, w.sources.orders_loaded_before(to_datetime(stored_at)), w.as_of)
+        backfill.store_lines_by_day(earlier.completed_lines, target)
+    return backfill.refreshed_daily_revenue(backfill.backfill_days(target, w.completed_lines, start, end), start, end)
+
+
+def monthly_load_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far the values loaded each month have moved from the month before, per source column."""
+    return drift.monthly_load_drift(_w(spark, root).sources.by_name())
+
+
+def development_subset(spark: SparkSession, root: str, share: float = 0.05, seed: int = 1, target: str | None = None) -> DataFrame:
+    """Write a small copy of the sources whose customers are complete, and count its rows per key."""
+    return subset.rows_per_key(subset.development_subset(_w(spark, root).sources, target or new_folder(spark, "subset"), share, seed))
+
+
+def late_shipment_risk(spark: SparkSession, root: str, first_day: AsOf = "2023-04-01", days: int = 61) -> DataFrame:
+    """Chance that each order placed in the ``days`` from ``first_day`` on ships after its due date."""
+    return shipping_risk.late_shipment_risk(_w(spark, root).sources.header, to_datetime(first_day), days)
+
+
+def frequent_purchase_paths(spark: SparkSession, root: str, min_support: float = 0.05) -> DataFrame:
+    """Product subcategories that customers buy one after another, with the share that goes on at each step."""
+    w = _w(spark, root)
+    items = w.sources.product.select(F.col("ProductID").alias("product_id"), F.col("ProductSubcategoryID").alias("item"))
+    purchases = w.silver_lines.select("customer_id", "product_id", F.to_date("order_date").alias("day")).join(items, "product_id")
+    return paths.frequent_purchase_paths(
+        purchases.where("customer_id is not null and day is not null and item is not null"), min_support)

@@ -168,3 +168,25 @@ def exact_group_quantiles(df: DataFrame, group_cols: Sequence[str], value: str,
     picked = wanted.join(lo, "_plo").join(hi, "_phi")
     q = F.col("_vlo") + (F.col("_h") - F.floor("_h")) * (F.col("_vhi") - F.col("_vlo"))
     return picked.groupBy(*groups).pivot("q", list(probs)).agg(F.first(q))
+
+
+def group_running_sums(df: DataFrame, group: Sequence[str], value: str, columns: Sequence[str],
+                       num_ranges: int | None = None) -> DataFrame:
+    """Running sums of ``columns`` within each group in ascending order of ``value``.
+
+    ``value`` must be unique within its group.  For each column ``c`` the result has ``c_upto``, this
+    row included, and ``c_total`` of the group.  A group may be larger than one task holds: each range
+    sums its own rows and adds the totals of the group's earlier ranges.
+    """
+    order = [F.col(c) for c in (*group, value)]
+    ranged = materialized_ranges(df, order, _num_ranges(df, num_ranges))
+    by_group = Window.partitionBy(*group)
+    earlier = by_group.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    # one row per group and range that holds rows of it
+    parts = ranged.groupBy(*group, _PART).agg(*[F.sum(c).alias(f"_{c}") for c in columns])
+    offsets = parts.select(*group, _PART, *[F.coalesce(F.sum(f"_{c}").over(earlier), F.lit(0)).alias(f"_{c}_before") for c in columns],
+                           *[F.sum(f"_{c}").over(by_group).alias(f"{c}_total") for c in columns])
+    local = Window.partitionBy(*group, _PART).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = ranged.withColumns({f"{c}_upto": F.sum(c).over(local) for c in columns}).join(offsets, [*group, _PART])
+    return summed.withColumns({f"{c}_upto": F.col(f"{c}_upto") + F.col(f"_{c}_before") for c in columns}) \
+        .drop(_PART, *[f"_{c}_before" for c in columns])

@@ -62,14 +62,33 @@ def _table_path(target: str, name: str) -> str:
     return f"{target}/{name.split('_')[0]}/{name}"
 
 
+#: Columns by which a table is split into folders, and those that order the rows of a file.
+FOLDERS = {"silver_sales_orders": ("order_year",)}
+ROW_ORDER = {
+    "silver_sales_orders": ("order_date", "sales_order_id", "order_detail_id"), "silver_customers": ("customer_id",),
+    "silver_products": ("product_id",), "gold_sales_summary": ("order_date",),
+    "gold_customer_metrics": ("customer_segment", "lifetime_value"), "gold_product_performance": ("category_name", "total_revenue")}
+
+
+def write_model(df: DataFrame, target: str, name: str) -> DataFrame:
+    """Replace one of the nine tables below ``target`` and return it read back."""
+    return write_table(df, _table_path(target, name), FOLDERS.get(name, ()), ROW_ORDER.get(name, ()))
+
+
 def read_tables(spark: SparkSession, target: str) -> dict[str, DataFrame]:
     """The nine tables that earlier runs stored below ``target``."""
     return {name: spark.read.parquet(_table_path(target, name)) for _, name in LAYER_TABLES}
 
 
+def copy_tables(spark: SparkSession, source: str, target: str) -> None:
+    """Replace the nine tables below ``target`` by those below ``source``."""
+    for name, df in read_tables(spark, source).items():
+        write_model(df, target, name)
+
+
 def build_bronze(w: Warehouse, target: str) -> dict[str, DataFrame]:
     models = {"bronze_sales_orders": w.bronze_lines, "bronze_customers": w.bronze_customers, "bronze_products": w.bronze_products}
-    return {name: write_table(df, _table_path(target, name)) for name, df in models.items()}
+    return {name: write_model(df, target, name) for name, df in models.items()}
 
 
 def build_silver(w: Warehouse, target: str) -> dict[str, DataFrame]:
@@ -77,14 +96,10 @@ def build_silver(w: Warehouse, target: str) -> dict[str, DataFrame]:
     def bronze(name: str) -> DataFrame:
         return w.spark.read.parquet(_table_path(target, f"bronze_{name}"))
 
-    lines = write_table(silver.silver_sales_orders(bronze("sales_orders"), w.as_of), _table_path(target, "silver_sales_orders"),
-                        partition_by=("order_year",), sort_by=("order_date", "sales_order_id", "order_detail_id"))
-    return {
-        "silver_sales_orders": lines,
-        "silver_customers": write_table(customers.silver_customers(bronze("customers"), lines, w.as_of),
-                                        _table_path(target, "silver_customers"), sort_by=("customer_id",)),
-        "silver_products": write_table(products.silver_products(bronze("products"), lines, w.as_of),
-                                       _table_path(target, "silver_products"), sort_by=("product_id",))}
+    lines = write_model(silver.silver_sales_orders(bronze("sales_orders"), w.as_of), target, "silver_sales_orders")
+    models = {"silver_customers": customers.silver_customers(bronze("customers"), lines, w.as_of),
+              "silver_products": products.silver_products(bronze("products"), lines, w.as_of)}
+    return {"silver_sales_orders": lines} | {name: write_model(df, target, name) for name, df in models.items()}
 
 
 def build_gold(w: Warehouse, target: str) -> dict[str, DataFrame]:
@@ -92,16 +107,10 @@ def build_gold(w: Warehouse, target: str) -> dict[str, DataFrame]:
     def stored(name: str) -> DataFrame:
         return w.spark.read.parquet(_table_path(target, f"silver_{name}"))
 
-    return {
-        "gold_sales_summary": write_table(
-            daily.gold_sales_summary(silver.completed_lines(stored("sales_orders")), w.as_of),
-            _table_path(target, "gold_sales_summary"), sort_by=("order_date",)),
-        "gold_customer_metrics": write_table(
-            customers.gold_customer_metrics(stored("customers"), w.as_of),
-            _table_path(target, "gold_customer_metrics"), sort_by=("customer_segment", "lifetime_value")),
-        "gold_product_performance": write_table(
-            products.gold_product_performance(stored("products"), w.as_of),
-            _table_path(target, "gold_product_performance"), sort_by=("category_name", "total_revenue"))}
+    models = {"gold_sales_summary": daily.gold_sales_summary(silver.completed_lines(stored("sales_orders")), w.as_of),
+              "gold_customer_metrics": customers.gold_customer_metrics(stored("customers"), w.as_of),
+              "gold_product_performance": products.gold_product_performance(stored("products"), w.as_of)}
+    return {name: write_model(df, target, name) for name, df in models.items()}
 
 
 #: Each layer reads the one below from storage, so any of them can be built alone.

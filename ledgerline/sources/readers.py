@@ -7,11 +7,13 @@ Catalyst prunes columns and pushes filters into the Parquet scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import datetime as dt
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.scalar import lit_ts
 from .schemas import FLAG_COLUMNS, SOURCE_SCHEMAS, SOURCE_TABLES
 
 
@@ -51,6 +53,11 @@ class Sources:
         return dict(zip(SOURCE_TABLES, (self.header, self.detail, self.customer, self.person,
                                         self.product, self.subcategory, self.category)))
 
+    def orders_loaded_before(self, when: dt.datetime) -> Sources:
+        """The same load without the order headers and lines that arrived at ``when`` or later."""
+        earlier = F.col("ModifiedDate") < lit_ts(when)
+        return replace(self, header=self.header.where(earlier), detail=self.detail.where(earlier))
+
 
 def load_sources(spark: SparkSession, root: str) -> Sources:
     """All seven source extracts under ``root``."""
