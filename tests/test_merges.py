@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from ledgerline import jobs
 from ledgerline.plans.order_state import merge_current_headers, merge_history
 from ledgerline.sources.readers import read_source
+from ledgerline.sources.schemas import SALES_ORDER_DETAIL, SALES_ORDER_HEADER
+from ledgerline.streaming.jobs import OrderLineUpserter, _tagged_union
 
 
 def files(path: str) -> dict[str, float]:
@@ -44,3 +47,27 @@ def test_small_load_leaves_other_buckets_alone(spark, sf0001, scratch_dir):
     assert changed.Status == 6 and changed.versions > 1
     kept = before.items() & files(scratch_dir).items()
     assert len(before) > 30 and len(kept) >= len(before) - 2
+
+
+def test_replayed_stream_batch_moves_revenue_once(spark, scratch_dir):
+    """Two invented orders.  The second batch moves one to another day and cancels the other."""
+    def batch(*headers):
+        rows = [(i, 1, dt.datetime.fromisoformat(day), status, dt.datetime(2023, 2, 1), dt.datetime.fromisoformat(loaded))
+                for i, day, status, loaded in headers]
+        given = spark.createDataFrame(rows, "SalesOrderID long, RevisionNumber short, OrderDate timestamp_ntz, Status short, "
+                                            "ShipDate timestamp_ntz, ModifiedDate timestamp_ntz")
+        header = spark.createDataFrame([], SALES_ORDER_HEADER).unionByName(given, allowMissingColumns=True)
+        lines = spark.createDataFrame([(i, 10 * i, 1, dt.datetime(2023, 2, 1)) for i, *_ in headers],
+                                      "SalesOrderID long, SalesOrderDetailID long, OrderQty short, ModifiedDate timestamp_ntz") \
+            .withColumns({"UnitPrice": F.lit(5).cast("decimal(19,4)"), "LineTotal": F.lit(5).cast("decimal(38,6)")})
+        detail = spark.createDataFrame([], SALES_ORDER_DETAIL).unionByName(lines, allowMissingColumns=True)
+        return _tagged_union(header, detail)
+
+    sink = OrderLineUpserter(spark, scratch_dir, dt.datetime(2023, 7, 15), daily=True)
+    first = batch((1, "2023-01-01", 5, "2023-02-01"), (2, "2023-01-02", 5, "2023-02-01"))
+    second = batch((1, "2023-01-03", 5, "2023-02-02"), (2, "2023-01-02", 6, "2023-02-02"))
+    sink(first, 0)
+    assert sorted((r.order_date.day, r.total_orders, r.total_revenue) for r in sink.daily_revenue(spark).collect()) == [(1, 1, 5), (2, 1, 5)]
+    for _ in range(2):
+        sink(second, 1)
+        assert [(r.order_date.day, r.total_orders, r.total_revenue) for r in sink.daily_revenue(spark).collect()] == [(3, 1, 5)]
