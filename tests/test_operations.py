@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import jobs
 from ledgerline.operators.ranking import group_running_sums
-from ledgerline.plans import deployment
+from ledgerline.plans import deployment, paths
 from ledgerline.plans.backfill import backfill_days, read_lines_by_day, store_lines_by_day
 from ledgerline.plans.paths import frequent_purchase_paths
 from ledgerline.plans.refresh import build_layers, copy_tables, read_tables
@@ -138,6 +138,27 @@ def test_paths_match_a_plain_search(spark):
     assert frequent_purchase_paths(df.limit(0)).collect() == []
 
 
+def test_paths_are_counted_over_all_blocks_of_customers(spark, monkeypatch):
+    """Invented purchases: most customers buy 1 then 2, the others 2 then 1, and a few go on to 3."""
+    df = spark.range(60).select(F.col("id").alias("customer_id"), F.explode(F.expr(
+        "case when id % 3 = 0 then array(2, 1) when id % 10 = 1 then array(1, 2, 3) else array(1, 2) end")).alias("item")) \
+        .withColumn("day", F.expr("date_add(date'2023-01-01', cast(if(customer_id % 3 = 0, 5 - item, item) as int))"))
+    whole = sorted(map(tuple, frequent_purchase_paths(df, 0.06).collect()))
+    monkeypatch.setattr(paths, "CUSTOMERS_PER_BLOCK", 7)
+    assert sorted(map(tuple, frequent_purchase_paths(df, 0.06).collect())) == whole
+    assert {tuple(p): n for p, _, n, *_ in whole} == {(1, 2): 40, (2, 1): 20, (1, 3): 4, (2, 3): 4, (1, 2, 3): 4}
+
+
+def test_follower_rows_are_not_stored(spark, monkeypatch):
+    """Every customer follows the same 57 paths, so followers are many times the purchases."""
+    written = []
+    monkeypatch.setattr(paths, "stored", lambda df, name: written.append(df.cache()) or df)
+    df = spark.range(200).select(F.col("id").alias("customer_id"), F.explode(F.sequence(F.lit(1), F.lit(6))).alias("item")) \
+        .withColumn("day", F.expr("date_add(date'2023-01-01', item)"))
+    assert frequent_purchase_paths(df, 0.5).count() == 2 ** 6 - 1 - 6
+    assert sum(part.count() for part in written) <= df.count() + 2 ** 6
+
+
 def area_under_curve(scores, labels) -> float:
     ranks = scores.rank()
     late = labels == 1
