@@ -12,8 +12,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline import jobs
+from ledgerline.plans.models import customer_kmeans
 
 CORE_JOBS = [
     "bronze_sales_orders", "silver_sales_orders", "gold_sales_summary", "gold_customer_metrics",
@@ -61,3 +63,31 @@ def test_filters_reach_the_line_scan(spark, sf0001):
     assert scans and all("GreaterThan(OrderQty,0)" in s and "GreaterThanOrEqual(UnitPrice,0" in s
                          for s in scans)
     assert all("CarrierTrackingNumber" not in s.split("ReadSchema")[1] for s in scans)
+
+
+def test_unused_header_columns_are_not_read(spark, sf0001):
+    lines = jobs.silver_sales_orders(spark, sf0001).select("customer_id", "product_id")
+    scans = [ln for ln in plan_lines(lines) if "FileScan parquet [" in ln]
+    assert any("CustomerID" in ln for ln in scans) and not any("SubTotal#" in ln or "SalesOrderNumber#" in ln for ln in scans)
+
+
+def test_order_windows_sort_only_detail_columns(spark, sf0001):
+    lines = plan_lines(jobs.silver_sales_orders(spark, sf0001))
+    join = next(i for i, ln in enumerate(lines) if "Join" in ln)
+    windows = [i for i, ln in enumerate(lines) if "Window [" in ln]
+    assert windows and min(windows) > join  # what comes first stands below
+
+
+def test_clusters_compute_their_input_once(spark):
+    """Invented customers whose order counts pass through a function that counts its calls."""
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(n):
+        calls.add(1)
+        return n
+
+    profile = spark.range(50).select(F.col("id").alias("customer_id"), F.col("id").cast("int").alias("days_since_last_order"),
+                                     counted("id").alias("total_orders"), (F.col("id") * 10).alias("lifetime_value"))
+    assert customer_kmeans(profile, 3).count() == 50
+    assert calls.value == 50
