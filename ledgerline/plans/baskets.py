@@ -3,8 +3,7 @@
 Baskets are the distinct products of each order.  Frequent sets of any size
 come from Spark ML's parallel FP-Growth, which mines a compressed prefix tree
 per item partition and never enumerates every pair inside a basket.  Pair
-counts come from co-occurrence matrices computed per block of baskets and
-summed by a shuffle on the pair.  Product groups are connected components of
+counts are computed per block of baskets and summed by a shuffle on the pair.  Product groups are connected components of
 the frequent-pair graph, found by iterative minimum-label propagation with
 DataFrame joins (lineage is cut with checkpoints).
 """
@@ -18,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
+from ..operators.storage import stored
 
 
 def baskets(silver_lines: DataFrame) -> DataFrame:
@@ -61,36 +61,43 @@ PAIR_SCHEMA = "product_a long, product_b long, n long"
 
 
 def _block_cooccurrence(pdf):
-    """Co-occurrence counts of product pairs within one block of baskets.
+    """Co-occurrence counts of product pairs within one block of baskets, each pair once (a < b).
 
-    The block's baskets form a 0/1 order-by-product matrix X; X^T X holds, for
-    every product pair, the number of the block's baskets containing both.
-    Only pairs that co-occur are returned, each once (a < b)."""
+    Where the baskets hold more pairs than there are pairs of products, the 0/1
+    order-by-product matrix X is multiplied: X^T X counts the baskets with both
+    products.  Otherwise most products never meet, and the pairs of each basket
+    are listed and counted, which takes no memory for the others."""
     import numpy as np
     import pandas as pd
     if pdf.empty:
         return pd.DataFrame({"product_a": [], "product_b": [], "n": []})
     orders, oi = np.unique(pdf["sales_order_id"].to_numpy(), return_inverse=True)
     prods, pi = np.unique(pdf["product_id"].to_numpy(), return_inverse=True)
-    x = np.zeros((len(orders), len(prods)), dtype=np.float32)
-    x[oi, pi] = 1.0
-    c = x.T @ x
-    a, b = np.triu_indices(len(prods), k=1)
-    n = c[a, b]
-    keep = n > 0
-    return pd.DataFrame({"product_a": prods[a[keep]].astype("int64"),
-                         "product_b": prods[b[keep]].astype("int64"),
-                         "n": n[keep].astype("int64")})
+    sizes = np.bincount(oi)
+    if (sizes.astype("int64") ** 2).sum() > len(prods) ** 2:
+        x = np.zeros((len(orders), len(prods)), dtype=np.float32)
+        x[oi, pi] = 1.0
+        c = x.T @ x
+        a, b = np.triu_indices(len(prods), k=1)
+        n = c[a, b]
+        a, b, n = a[n > 0], b[n > 0], n[n > 0]
+    else:
+        # a line meets those after it in its basket, where products rise
+        pi = pi[np.lexsort((pi, oi))]
+        later = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(pi)) - 1
+        first = np.repeat(np.arange(len(pi)), later)
+        second = first + 1 + np.arange(len(first)) - np.repeat(np.cumsum(later) - later, later)
+        pairs, n = np.unique(pi[first] * len(prods) + pi[second], return_counts=True)
+        a, b = pairs // len(prods), pairs % len(prods)
+    return pd.DataFrame({"product_a": prods[a].astype("int64"), "product_b": prods[b].astype("int64"), "n": n.astype("int64")})
 
 
 def pair_counts(silver_lines: DataFrame, lines_per_block: int = 10000) -> DataFrame:
     """Number of baskets containing each co-occurring product pair (a < b).
 
     Baskets are hashed into blocks of about ``lines_per_block`` lines; each block
-    computes its co-occurrence matrix with one matrix product in its task, and
-    the per-block counts are summed by a shuffle on the pair.  No basket's
-    pairs are ever materialised as rows, so a very large basket costs one dense
-    row of the matrix rather than a quadratic number of records.
+    counts its pairs in its task, and the per-block counts are summed by a
+    shuffle on the pair.
     """
     items = silver_lines.where(F.col("product_id").isNotNull()) \
         .select("sales_order_id", "product_id").distinct()
@@ -105,11 +112,11 @@ def pair_counts(silver_lines: DataFrame, lines_per_block: int = 10000) -> DataFr
 def product_pair_affinity(silver_lines: DataFrame, min_orders: int = 20) -> DataFrame:
     """Support, confidence both ways and lift for product pairs bought together in
     at least ``min_orders`` baskets."""
-    items = silver_lines.where(F.col("product_id").isNotNull()) \
-        .select("sales_order_id", "product_id").distinct()
+    items = stored(silver_lines.where(F.col("product_id").isNotNull())
+                   .select("sales_order_id", "product_id").distinct(), "basket-items")
     n = items.select("sales_order_id").distinct().count()
     singles = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_p"))
-    pairs = pair_counts(silver_lines).where(F.col("pair_orders") >= min_orders)
+    pairs = pair_counts(items).where(F.col("pair_orders") >= min_orders)
     a = singles.select(F.col("product_id").alias("product_a"), F.col("n_p").alias("n_a"))
     bb = singles.select(F.col("product_id").alias("product_b"), F.col("n_p").alias("n_b"))
     nn = float(max(n, 1))
@@ -125,8 +132,8 @@ def product_pair_affinity(silver_lines: DataFrame, min_orders: int = 20) -> Data
 
 def copurchase_product_groups(silver_lines: DataFrame, min_orders: int = 20) -> DataFrame:
     """Products linked directly or through others by frequent co-purchase."""
-    pairs = product_pair_affinity(silver_lines, min_orders).select(
-        F.col("product_a").alias("src"), F.col("product_b").alias("dst"))
+    pairs = stored(product_pair_affinity(silver_lines, min_orders).select(
+        F.col("product_a").alias("src"), F.col("product_b").alias("dst")), "product-pairs")
     comp = connected_components(pairs)
     links = pairs.select(F.col("src").alias("product_id")).unionByName(
         pairs.select(F.col("dst").alias("product_id"))).groupBy("product_id").agg(

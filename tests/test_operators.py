@@ -12,6 +12,7 @@ import itertools
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from ledgerline.operators.sequences import previous_in_sequence, session_numbers
 from ledgerline.operators.tables import check_equality, date_spine, union_relations
 from ledgerline.operators.versions import latest_versions, merge_latest
 from ledgerline.functions.scalar import month_diff, surrogate_key
-from ledgerline.plans.baskets import connected_components, pair_counts
+from ledgerline.plans.baskets import _block_cooccurrence, connected_components, copurchase_product_groups, pair_counts
 from ledgerline.plans.sketches import approx_distinct_exact_small
 
 
@@ -130,6 +131,31 @@ def test_pair_counts_match_brute_force(spark):
     assert got == want
 
 
+def test_pairs_of_a_large_catalogue_take_memory_only_where_products_meet():
+    """Invented baskets of two or three among 60,000 products; a table of all their pairs would need 14 GB."""
+    first = np.arange(0, 60_000, 3)
+    lines = pd.DataFrame({"sales_order_id": np.concatenate([first, first, first[::2]]),
+                          "product_id": np.concatenate([first + 2, first, first[::2] + 1])})
+    counts = _block_cooccurrence(lines)
+    expected = {(p, p + 2) for p in first} | {(p, p + 1) for p in first[::2]} | {(p + 1, p + 2) for p in first[::2]}
+    assert set(zip(counts["product_a"], counts["product_b"])) == expected
+    assert len(counts) == len(expected) and set(counts["n"]) == {1}
+
+
+def test_product_groups_compute_their_lines_once(spark):
+    """Invented orders whose products pass through a function that counts its calls."""
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(n):
+        calls.add(1)
+        return n
+
+    lines = spark.range(60).select((F.col("id") / 2).cast("long").alias("sales_order_id"), counted(F.col("id") % 2).alias("product_id"))
+    assert [tuple(r) for r in copurchase_product_groups(lines, 20).orderBy("product_id").collect()] == [(0, 0, 2, 1), (1, 0, 2, 1)]
+    assert calls.value <= 2 * 60  # once for the filter on NULL, once for the value
+
+
 def test_connected_components_match_union_find(spark):
     edges = [(1, 2), (2, 3), (10, 11), (11, 12), (12, 10), (20, 21), (5, 3)]
     got = {r["node"]: r["component"] for r in connected_components(
