@@ -15,6 +15,7 @@ from ledgerline.plans.backfill import backfill_days, read_lines_by_day, store_li
 from ledgerline.plans.paths import frequent_purchase_paths
 from ledgerline.plans.refresh import build_layers, copy_tables, read_tables
 from ledgerline.plans.shipping_risk import late_shipment_risk
+from ledgerline.plans.silver import SILVER_LINE_COLUMNS
 from ledgerline.plans.subset import development_subset, rows_per_key
 from ledgerline.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from ledgerline.sources.readers import Sources, load_sources
@@ -71,6 +72,21 @@ def test_killed_deployment_is_undone_before_the_next(spark, sf0001, production,
     assert all(r.outcome == "deployed" and r.rows_served == r.rows_built for r in rows.values())
 
 
+@pytest.fixture
+def dealt(monkeypatch):
+    """The lines that jobs have dealt to files before they add the derived columns."""
+    seen, derive = [], Warehouse.as_silver_lines
+    monkeypatch.setattr(Warehouse, "as_silver_lines", lambda w, base: seen.append(base) or derive(w, base))
+    return seen
+
+
+def test_clustered_lines_are_shuffled_without_derived_columns(spark, sf0001, scratch_dir, dealt):
+    jobs.clustered_order_lines(spark, sf0001, files=4, target=scratch_dir)
+    assert [len(set(SILVER_LINE_COLUMNS) - set(df.columns)) > 25 for df in dealt] == [True]
+    assert "RepartitionByExpression" in dealt[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert spark.read.parquet(scratch_dir).columns == list(SILVER_LINE_COLUMNS)
+
+
 def test_backfill_replaces_only_its_days(spark, scratch_dir):
     def lines(*rows):
         return spark.createDataFrame([(i, d and dt.datetime.fromisoformat(d), v) for i, d, v in rows],
