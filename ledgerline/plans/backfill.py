@@ -3,35 +3,42 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.scalar import lit_date
 from .daily import daily_revenue_series, daily_trends
 
 DAY = "order_day"
+#: The same day while lines are on their way to the table.
+_DAY = "_order_day"
+#: Adds the columns that follow from a line's others, once the lines are in their place.
+Derive = Callable[[DataFrame], DataFrame]
 
 
 def _by_day(lines: DataFrame) -> DataFrame:
-    return lines.withColumn(DAY, F.to_date("order_date"))
+    return lines.withColumn(_DAY, F.to_date("order_date"))
 
 
-def _write_days(lines: DataFrame, path: str) -> None:
+def _write_days(lines: DataFrame, path: str, derive: Derive) -> None:
     # rebalancing gives each day few files, and splits a day that holds very many rows
-    lines.hint("rebalance", DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(path)
+    placed = lines.hint("rebalance", _DAY).sortWithinPartitions(_DAY)
+    derive(placed).withColumn(DAY, F.col(_DAY)).drop(_DAY).write.option("compression", "zstd").mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(path)
 
 
-def store_lines_by_day(lines: DataFrame, path: str) -> None:
+def store_lines_by_day(lines: DataFrame, path: str, derive: Derive = lambda lines: lines) -> None:
     """Start the line table at ``path``, with one folder per calendar order date."""
-    _write_days(_by_day(lines), path)
+    _write_days(_by_day(lines), path, derive)
 
 
 def read_lines_by_day(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).where("sales_order_id is not null")
 
 
-def backfill_days(path: str, lines: DataFrame, start_date: dt.date, end_date: dt.date) -> DataFrame:
+def backfill_days(path: str, lines: DataFrame, start_date: dt.date, end_date: dt.date,
+                  derive: Derive = lambda lines: lines) -> DataFrame:
     """Replace the stored lines of each order date from ``start_date`` to ``end_date`` by those in ``lines``.
 
     Files of other days are not touched, and a second run leaves the same table.  Days that have no
@@ -39,11 +46,13 @@ def backfill_days(path: str, lines: DataFrame, start_date: dt.date, end_date: dt
     readers of the table leave out.
     """
     spark = lines.sparkSession
-    in_period = F.col(DAY).between(lit_date(start_date), lit_date(end_date))
+    def in_period(day: str) -> Column:
+        return F.col(day).between(lit_date(start_date), lit_date(end_date))
+
     # the folder names give the days, and the list is complete before any file is replaced
-    days = [r[0] for r in spark.read.parquet(path).where(in_period).select(DAY).distinct().collect()]
-    emptied = spark.createDataFrame([(d,) for d in days], f"{DAY} date")
-    _write_days(_by_day(lines).where(in_period).unionByName(emptied, allowMissingColumns=True), path)
+    days = [r[0] for r in spark.read.parquet(path).where(in_period(DAY)).select(DAY).distinct().collect()]
+    emptied = spark.createDataFrame([(d,) for d in days], f"{_DAY} date")
+    _write_days(_by_day(lines).where(in_period(_DAY)).unionByName(emptied, allowMissingColumns=True), path, derive)
     return read_lines_by_day(spark, path)
 
 

@@ -87,6 +87,13 @@ def test_clustered_lines_are_shuffled_without_derived_columns(spark, sf0001, scr
     assert spark.read.parquet(scratch_dir).columns == list(SILVER_LINE_COLUMNS)
 
 
+def test_backfilled_lines_are_shuffled_without_derived_columns(spark, sf0001, scratch_dir, dealt):
+    jobs.order_date_backfill(spark, sf0001, target=f"{scratch_dir}/lines")
+    assert [len(set(SILVER_LINE_COLUMNS) - set(df.columns)) > 25 for df in dealt] == [True, True]
+    assert all("RebalancePartitions" in df._jdf.queryExecution().optimizedPlan().toString() for df in dealt)
+    assert set(spark.read.parquet(f"{scratch_dir}/lines").columns) == set(SILVER_LINE_COLUMNS)
+
+
 def test_backfill_replaces_only_its_days(spark, scratch_dir):
     def lines(*rows):
         return spark.createDataFrame([(i, d and dt.datetime.fromisoformat(d), v) for i, d, v in rows],
