@@ -53,6 +53,18 @@ def test_failed_deployment_leaves_production_as_it_was(spark, sf0001, production
     assert contents(spark, scratch_dir) == before
 
 
+def test_rollback_puts_the_saved_files_back_without_writing_them_again(spark, sf0001, production, scratch_dir, monkeypatch):
+    copy_tables(spark, production, scratch_dir)
+    saved = []
+
+    def failed(*_):
+        saved.extend(f.rsplit("/", 1)[1] for df in read_tables(spark, f"{scratch_dir}/backup").values() for f in df.inputFiles())
+        return 1
+    monkeypatch.setattr(deployment, "count_failed_checks", failed)
+    deployment.deploy_with_rollback(Warehouse(spark, sf0001, DEFAULT_AS_OF), scratch_dir)
+    assert sorted(saved) == sorted(f.rsplit("/", 1)[1] for df in read_tables(spark, scratch_dir).values() for f in df.inputFiles())
+
+
 def test_killed_deployment_is_undone_before_the_next(spark, sf0001, production, scratch_dir, monkeypatch):
     w = Warehouse(spark, sf0001, DEFAULT_AS_OF)
     copy_tables(spark, production, scratch_dir)
