@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import shuffle_start
+
 _PART = "_range_id"
 _LOCAL = "_local_rn"
 
@@ -41,7 +43,7 @@ def materialized_ranges(df: DataFrame, order_by: Sequence[Column], num_ranges: i
 def _num_ranges(df: DataFrame, num_ranges: int | None) -> int:
     if num_ranges:
         return num_ranges
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+    return shuffle_start(df.sparkSession)
 
 
 def global_row_number(df: DataFrame, order_by: Sequence[Column], name: str = "row_number",

@@ -9,12 +9,13 @@
 
 from __future__ import annotations
 
+import os
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline import jobs
+from ledgerline import jobs, session
 from ledgerline.plans.models import customer_kmeans
 
 CORE_JOBS = [
@@ -91,3 +92,16 @@ def test_clusters_compute_their_input_once(spark):
                                      counted("id").alias("total_orders"), (F.col("id") * 10).alias("lifetime_value"))
     assert customer_kmeans(profile, 3).count() == 50
     assert calls.value == 50
+
+
+def test_larger_inputs_get_more_tasks_not_larger_ones(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(session, "INPUT_PER_TASK", 1000)
+    before = spark.conf.get(session.SHUFFLE_START, None)
+    path = f"{sf0001}/sales_order_detail.parquet"
+    try:
+        session.fit_tasks_to_input(spark, [path])
+        assert session.shuffle_start(spark) == os.path.getsize(path) // 2000 > 4
+        session.fit_tasks_to_input(spark, [f"{sf0001}/product_category.parquet"])
+        assert session.shuffle_start(spark) == os.path.getsize(path) // 2000
+    finally:
+        spark.conf.unset(session.SHUFFLE_START) if before is None else spark.conf.set(session.SHUFFLE_START, before)
