@@ -9,18 +9,27 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.scalar import lit_ts
 from ..operators.ranking import top_k_per_group
 from ..operators.storage import stored
+from ..session import shuffle_start
 from .baskets import pair_counts
 
 #: Closest products kept for each product.
 NEIGHBOURS = 20
 #: Joint customers that chance adds to every pair, so that rare pairs say little.
 PRIOR = 20.0
+#: Purchased products that one task scores; each brings up to ``NEIGHBOURS`` candidates.
+PURCHASES_PER_TASK = 200_000
+
+
+def _entry(place: Column | str, gain: Column | float = 0.0, owned: bool = False) -> Column:
+    """A product, by its place among the popular ones, that counts for or against recommending it."""
+    place = F.col(place) if isinstance(place, str) else place
+    return F.struct(place.cast("int").alias("place"), (gain if isinstance(gain, Column) else F.lit(gain)).alias("gain"), F.lit(owned).alias("owned"))
 
 
 def closest_products(bought: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -49,18 +58,29 @@ def customer_product_recommendations(lines: DataFrame, products: DataFrame, cuto
     history = stored(before.groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("lines")), "purchases")
     bought = history.select("customer_id", "product_id")
     sold = history.groupBy("product_id").agg(F.sum("lines").alias("lines"))
-    active = products.where("finished_goods_flag = 1 and product_status = 'Active'").select("product_id").join(sold, "product_id", "left")
+    active = products.where("finished_goods_flag = 1 and product_status = 'Active'").select("product_id").distinct().join(sold, "product_id", "left")
     # the window holds the catalogue, not the sales
     popular = stored(active.select("product_id", (F.coalesce("lines", F.lit(0)) + 1).alias("lines")).withColumn(
         "place", F.row_number().over(Window.orderBy(F.desc("lines"), F.asc("product_id")))), "popular-products")
 
-    sizes = bought.groupBy("customer_id").agg(F.count(F.lit(1)).alias("bought"))
-    # of the first k + n popular products, a buyer of n products has k left
-    common = sizes.select("customer_id", F.explode(F.sequence(F.lit(1), (F.col("bought") + k).cast("int"))).alias("place")) \
-        .join(popular.select("place", "product_id"), "place").select("customer_id", "product_id", F.lit(0.0).alias("gain"))
-    close = bought.join(closest_products(bought, popular), "product_id").select("customer_id", F.col("other").alias("product_id"), "gain")
-    scored = common.unionByName(close).groupBy("customer_id", "product_id").agg(F.sum("gain").alias("gain")) \
-        .join(bought, ["customer_id", "product_id"], "left_anti").join(popular, "product_id").join(sizes, "customer_id") \
+    # per product its own place and the closest products' places: a short row for each, which every task can hold
+    close = closest_products(bought, popular).join(popular.select(F.col("product_id").alias("other"), "place"), "other") \
+        .groupBy("product_id").agg(F.collect_list(_entry("place", F.col("gain"))).alias("close"))
+    known = stored(popular.select("product_id", "place").join(close, "product_id", "full"), "closest-products")
+
+    # all purchases of a customer go to one task, where the candidates are listed, added up and ranked
+    tasks = max(shuffle_start(history.sparkSession), history.count() // PURCHASES_PER_TASK)
+    customer = Window.partitionBy("customer_id")
+    dealt = bought.repartition(tasks, "customer_id").withColumns({
+        "bought": F.count(F.lit(1)).over(customer), "number": F.row_number().over(customer.orderBy("product_id"))})
+    # of the first k + n popular products, a buyer of n products has k left: one comes with each purchase, k with the first
+    more = F.transform(F.sequence(F.col("bought") + 1, F.col("bought") + k), lambda place: _entry(place))
+    entries = F.concat(F.array(_entry("number")), F.when(F.col("number") == 1, more).otherwise(F.array()),
+                       F.when(F.col("place").isNotNull(), F.array(_entry("place", owned=True))).otherwise(F.array()),
+                       F.coalesce("close", F.array()))
+    listed = dealt.join(F.broadcast(known), "product_id", "left").select("customer_id", "bought", F.explode(entries).alias("e"))
+    scored = listed.groupBy("customer_id", "bought", "e.place").agg(F.sum("e.gain").alias("gain"), F.max("e.owned").alias("owned")) \
+        .where("not owned").join(F.broadcast(popular), "place") \
         .select("customer_id", "product_id", (F.col("lines") * (1 + F.col("gain") / F.col("bought"))).alias("score"))
-    best = top_k_per_group(scored, ["customer_id"], [F.desc("score"), F.asc("product_id")], k)
+    best = scored.withColumn("rank", F.row_number().over(customer.orderBy(F.desc("score"), F.asc("product_id")))).where(F.col("rank") <= k)
     return best.select("customer_id", F.col("rank").cast("int").alias("rank"), "product_id", "score")

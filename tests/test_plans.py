@@ -105,3 +105,9 @@ def test_larger_inputs_get_more_tasks_not_larger_ones(spark, sf0001, monkeypatch
         assert session.shuffle_start(spark) == os.path.getsize(path) // 2000
     finally:
         spark.conf.unset(session.SHUFFLE_START) if before is None else spark.conf.set(session.SHUFFLE_START, before)
+
+
+def test_recommendation_candidates_stay_with_their_customer(spark, sf0001):
+    lines = plan_lines(jobs.customer_product_recommendations(spark, sf0001))
+    dealt = [ln for ln in lines if "hashpartitioning(" in ln]
+    assert len(dealt) == 1 and re.search(r"hashpartitioning\(customer_id#\d+L?, \d+\)", dealt[0])
