@@ -17,6 +17,8 @@ from ledgerline.plans.warehouse import Warehouse
 from ledgerline.sources.readers import load_sources
 from ledgerline.streaming.incremental import incremental_bronze_lines as run_incremental_load
 
+from .frames import assert_same_rows
+
 
 def total(df, col):
     return df.agg(F.sum(col)).first()[0] or 0
@@ -240,3 +242,10 @@ def test_copurchase_groups_are_components_of_the_pair_graph(spark, sf001):
         parent[max(ra, rb)] = min(ra, rb)
     got = {r["product_id"]: r["group_id"] for r in jobs.copurchase_product_groups(spark, sf001).collect()}
     assert got == {n: find(n) for n in parent}
+
+
+def test_both_layers_read_the_same_stored_lines(spark, sf0001):
+    plain, kept = Warehouse(spark, sf0001), Warehouse(spark, sf0001).with_stored_lines()
+    for name in ("bronze_lines", "silver_lines"):
+        assert_same_rows(getattr(kept, name).toPandas(), getattr(plain, name).toPandas(), label=name)
+    assert set(kept.bronze_lines.inputFiles()) == set(kept.silver_lines.inputFiles())
