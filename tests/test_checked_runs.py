@@ -101,3 +101,10 @@ def test_a_step_that_cannot_run_is_reported(spark, sf0001, scratch_dir):
     rows = jobs.staged_warehouse_run(spark, sf0001, target=scratch_dir, start_at="silver").collect()
     assert [r.status for r in rows] == ["skipped", "skipped", "failed", "not run", "not run", "not run"]
     assert "PATH_NOT_FOUND" in spark.read.parquet(f"{scratch_dir}/checks/run_steps").where("step = 'silver'").first().error
+
+
+def test_declared_checks_build_the_order_lines_once(spark, sf0001):
+    files = jobs.quality_check_suite(spark, sf0001).inputFiles()
+    tables = {f.split("/tables/")[1].split("/")[0] for f in files if "/tables/" in f}
+    assert len([t for t in tables if t.startswith("order-lines")]) == 1
+    assert not [t for t in tables if t.startswith("checked-columns")]
