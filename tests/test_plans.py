@@ -9,6 +9,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import re
 
@@ -16,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline import jobs, session
-from ledgerline.plans.models import customer_kmeans
+from ledgerline.plans.models import customer_kmeans, customer_orders, history_features
 
 CORE_JOBS = [
     "bronze_sales_orders", "silver_sales_orders", "gold_sales_summary", "gold_customer_metrics",
@@ -111,3 +112,15 @@ def test_recommendation_candidates_stay_with_their_customer(spark, sf0001):
     lines = plan_lines(jobs.customer_product_recommendations(spark, sf0001))
     dealt = [ln for ln in lines if "hashpartitioning(" in ln]
     assert len(dealt) == 1 and re.search(r"hashpartitioning\(customer_id#\d+L?, \d+\)", dealt[0])
+
+
+def test_customer_features_count_orders_without_expanding_lines(spark):
+    rows = [(1, 10, "2023-01-01", 5, 1, 5), (1, 10, "2023-01-01", 7, 1, 5), (1, 11, "2023-05-01", 1, 0, 6), (1, 12, "2023-06-20", 2, 0, 5)]
+    lines = spark.createDataFrame(rows, "customer_id int, sales_order_id int, day string, amount int, online_order_flag int, status int") \
+        .selectExpr("*", "cast(day as timestamp_ntz) order_date", "cast(amount as decimal(38,6)) line_total")
+    features = history_features(customer_orders(lines), spark.createDataFrame([(1,), (2,)], "CustomerID int"), dt.datetime(2023, 6, 1))
+    assert not [ln for ln in plan_lines(features) if "Expand" in ln]
+    bought, none = features.orderBy("customer_id").collect()
+    assert (bought.frequency, bought.line_count, bought.orders_last_90d, bought.orders_last_365d) == (2, 3, 1, 2)
+    assert (bought.online_share, bought.cancelled_share, bought.avg_order_value) == (2 / 3, 1 / 3, 6.5)
+    assert not none.has_history and none.frequency == 0
