@@ -101,9 +101,9 @@ def test_larger_inputs_get_more_tasks_not_larger_ones(spark, sf0001, monkeypatch
     path = f"{sf0001}/sales_order_detail.parquet"
     try:
         session.fit_tasks_to_input(spark, [path])
-        assert session.shuffle_start(spark) == os.path.getsize(path) // 2000 > 4
+        assert session.shuffle_start(spark) == os.path.getsize(path) // 250 > 4
         session.fit_tasks_to_input(spark, [f"{sf0001}/product_category.parquet"])
-        assert session.shuffle_start(spark) == os.path.getsize(path) // 2000
+        assert session.shuffle_start(spark) == os.path.getsize(path) // 250
     finally:
         spark.conf.unset(session.SHUFFLE_START) if before is None else spark.conf.set(session.SHUFFLE_START, before)
 
