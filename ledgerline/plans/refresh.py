@@ -194,14 +194,15 @@ def ingest_sources(spark: SparkSession, sources: Mapping[str, DataFrame], target
         df.write.mode("overwrite").parquet(path)
         stored = spark.read.parquet(path)
         key = stored.columns[0]
-        # A struct of all columns is never NULL itself, so counting distinct
-        # structs counts distinct whole rows, NULL fields included.
-        stats = stored.agg(
-            F.count(F.lit(1)).alias("rows_read"),
-            F.count_distinct(F.struct(*[F.col(c) for c in stored.columns])).alias("distinct_rows"),
-            F.count(F.when(F.col(key).isNull(), F.lit(1))).alias("null_keys"),
-            F.count_distinct(F.col(key)).alias("distinct_keys"),
-            F.max("ModifiedDate").alias("max_modified_date"))
+        # Dealt by key, copies are counted first, then the different rows of each key.  Few rows are copies, so
+        # combining them before the shuffle would only hold a task's whole input in memory.
+        rows = stored.repartition(key).groupBy(*stored.columns).agg(F.count(F.lit(1)).alias("_rows"))
+        keys = rows.groupBy(key).agg(F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_distinct"),
+                                     F.max("ModifiedDate").alias("_modified"))
+        stats = keys.agg(
+            F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows_read"), F.coalesce(F.sum("_distinct"), F.lit(0)).alias("distinct_rows"),
+            F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_rows"))), F.lit(0)).alias("null_keys"),
+            F.count(key).alias("distinct_keys"), F.max("_modified").alias("max_modified_date"))
         parts.append(stats.select(
             F.lit(name).alias("source_table"), F.col("rows_read").cast("long"),
             F.col("distinct_rows").cast("long"), F.col("null_keys").cast("long"),

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from ledgerline import jobs, session
 from ledgerline.plans.models import customer_kmeans, customer_orders, history_features
+from ledgerline.plans.refresh import ingest_sources
+from ledgerline.sources.readers import load_sources
 
 CORE_JOBS = [
     "bronze_sales_orders", "silver_sales_orders", "gold_sales_summary", "gold_customer_metrics",
@@ -124,3 +126,14 @@ def test_customer_features_count_orders_without_expanding_lines(spark):
     assert (bought.frequency, bought.line_count, bought.orders_last_90d, bought.orders_last_365d) == (2, 3, 1, 2)
     assert (bought.online_share, bought.cancelled_share, bought.avg_order_value) == (2 / 3, 1 / 3, 6.5)
     assert not none.has_history and none.frequency == 0
+
+
+def test_load_counts_do_not_expand_rows(spark, sf0001, scratch_dir):
+    sources = load_sources(spark, sf0001).by_name()
+    # made up for the test: one category without a key, which comes twice
+    extra = spark.sql("select cast(null as bigint) ProductCategoryID, 'x' Name from range(2)")
+    sources["product_category"] = sources["product_category"].unionByName(extra, allowMissingColumns=True)
+    report = ingest_sources(spark, sources, scratch_dir)
+    assert not [ln for ln in plan_lines(report) if "Expand" in ln]
+    row = report.where("source_table = 'product_category'").first()
+    assert (row.rows_read, row.distinct_rows, row.null_keys, row.distinct_keys) == (6, 5, 2, 4)
